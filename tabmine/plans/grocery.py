@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmine.functions.scalar import split_whitespace
 from tabmine.operators import baskets as B
 from tabmine.operators.relational import union_all
+from tabmine.sources.files import read_lines, write_wide_baskets
 from tabmine.plans.store import materialize, shared
 from tabmine.sources.tables import load_table
 
@@ -226,3 +228,39 @@ SELECT CAST(row_number() OVER (ORDER BY freq DESC, len(items), items) AS INTEGER
 FROM alls, nb WHERE freq >= 0.01 * n
 ORDER BY freq DESC, len(items), items LIMIT 10
 """
+
+
+# ------------------------------------------------------ text and wide files
+
+@dataclass
+class TextBasketMining:
+    itemsets: DataFrame
+    rules: DataFrame
+    suggestions: DataFrame
+
+
+def text_basket_mining(spark: SparkSession, path: str, min_support: float = 0.2,
+                       min_confidence: float = 0.7) -> TextBasketMining:
+    """Mine baskets stored as text lines, tokens separated by white space.
+
+    Empty tokens are dropped and repeats count once.  Rules at
+    ``min_confidence`` are derived from the stored itemsets and applied back
+    to every line (``line`` is the line's position in the file).
+    """
+    tokens = F.filter(split_whitespace("value"), lambda t: t != "")
+    # Line ids are fixed once the baskets are stored.
+    baskets = materialize(spark, read_lines(spark, path).select(
+        F.monotonically_increasing_id().alias("line"), F.array_sort(F.array_distinct(tokens)).alias("items")),
+        "text_baskets")
+    n = B.basket_count(baskets)
+    itemsets = materialize(spark, B.mine_itemsets(baskets, min_support), "text_itemsets")
+    rules = B.single_consequent_rules(itemsets, n, min_confidence)
+    return TextBasketMining(itemsets, rules, B.complete_baskets(rules, baskets, basket="line"))
+
+
+def wide_basket_file(lines: DataFrame, catalog: DataFrame, path: str) -> int:
+    """Write one wide row per order: its id, then each joined line's product name in cart order."""
+    named = lines.select("order_id", "product_id", "add_to_cart_order").join(
+        catalog.select("product_id", "product_name", F.lit(True).alias("__found")), "product_id", "left")
+    found = named.withColumn("__found", F.coalesce("__found", F.lit(False)))
+    return write_wide_baskets(found, path, "order_id", "product_name", "add_to_cart_order", present="__found")
