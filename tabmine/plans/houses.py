@@ -243,7 +243,7 @@ SELECT CASE WHEN count(*) < 2 OR stddev_samp(rp) = 0 OR stddev_samp(ra) = 0 THEN
 """
 
 TABLE_PROFILE_SQL = """
-SELECT CAST(ord AS INTEGER) AS position, column_name AS column, type, rows, non_null FROM (
+SELECT CAST(ord AS INTEGER) AS position, column_name AS "column", type, rows, non_null FROM (
 """ + "\n  UNION ALL ".join(
     f"SELECT {i + 1} AS ord, '{c}' AS column_name, '{t}' AS type, CAST(count(*) AS BIGINT) AS rows, "
     f"CAST(count({c}) AS BIGINT) AS non_null FROM house_sales"

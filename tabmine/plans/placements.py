@@ -124,8 +124,8 @@ FROM placements WHERE status IS NOT NULL GROUP BY status
 
 FREQUENT_VALUES_EXACT_SQL = """
 WITH s AS (""" + "\n  UNION ALL ".join(
-    f"SELECT '{c}' AS column, {c} AS value FROM placements" for c in FREQUENT_VALUE_COLUMNS) + """),
+    f"SELECT '{c}' AS \"column\", {c} AS value FROM placements" for c in FREQUENT_VALUE_COLUMNS) + """),
 n AS (SELECT count(*) AS rows FROM placements)
-SELECT column, value, count(*) / any_value(n.rows) AS share
-FROM s, n WHERE value IS NOT NULL GROUP BY column, value HAVING count(*) / any_value(n.rows) >= 0.4
+SELECT "column", value, count(*) / any_value(n.rows) AS share
+FROM s, n WHERE value IS NOT NULL GROUP BY "column", value HAVING count(*) / any_value(n.rows) >= 0.4
 """

@@ -134,13 +134,13 @@ POST_RECORDS_DECODE_SQL = _VALID_POSTS
 INDONESIA_MENTION_TOTALS_SQL = f"""
 WITH p AS ({_VALID_POSTS})
 SELECT CAST(count(*) AS BIGINT) AS posts,
-       CAST(coalesce(sum(len(list_filter(string_split(text, ' '), x -> starts_with(x, '@') AND length(x) > 1))), 0) AS BIGINT) AS mentions
+       CAST(coalesce(sum(len(list_filter(string_split(text, ' '), lambda x: starts_with(x, '@') AND length(x) > 1))), 0) AS BIGINT) AS mentions
 FROM p WHERE country = 'Indonesia'
 """
 
 INDONESIA_TOP_MENTIONS_SQL = f"""
 WITH p AS ({_VALID_POSTS}),
-m AS (SELECT unnest(list_filter(string_split(text, ' '), x -> starts_with(x, '@') AND length(x) > 1)) AS mention
+m AS (SELECT unnest(list_filter(string_split(text, ' '), lambda x: starts_with(x, '@') AND length(x) > 1)) AS mention
       FROM p WHERE country = 'Indonesia' AND text IS NOT NULL),
 c AS (SELECT mention, CAST(count(*) AS BIGINT) AS occurrences FROM m GROUP BY mention)
 SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, mention) AS INTEGER) AS rank, mention, occurrences
