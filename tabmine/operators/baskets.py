@@ -56,9 +56,11 @@ def mine_itemsets(baskets: DataFrame, min_support: float, items: str = "items",
     transactions that are grouped per item partition, so no basket and no hot
     item is ever gathered into one task.  Baskets must hold distinct items.
     """
-    fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
+    if not num_partitions:
+        # Spread the conditional FP-trees over the shuffle width, not the
+        # (possibly tiny) number of input files.
+        num_partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=1.0).setNumPartitions(num_partitions)
     model = fp.fit(baskets.select(items).where(F.col(items).isNotNull()))
     return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("long"))
 

@@ -89,16 +89,32 @@ def film_rating_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_top20_for_user(spark: SparkSession, data_dir: str, user_ids: list[int] | None = None,
                         k: int = 20) -> DataFrame:
-    """The ``k`` best-scored films for the chosen users, with titles from one join."""
+    """The ``k`` best films for the chosen users by score rounded to cents, ties by lower movie id.
+
+    Titles come from one join.  Candidates are fetched by raw score; when the
+    last fetched film still shares the ``k``-th film's rounded score, a film
+    beyond the fetch could tie it, so the fetch doubles until the boundary is
+    settled or every film is fetched.
+    """
     rm = rating_model(spark, data_dir)
     wanted = spark.createDataFrame([(u,) for u in (user_ids or [1])], "user_id long")
-    users = wanted.join(rm.users, "user_id").select("user")
-    recs = R.recommend_for(rm.model, users, k, "user", "item")
+    users = materialize(spark, wanted.join(rm.users, "user_id").select("user"), "chosen_users")
+    n_items = rm.model.itemFactors.count()
+    fetch = min(2 * k, n_items)
+    while True:
+        recs = R.recommend_for(rm.model, users, fetch, "user", "item").withColumn("score", F.round("score", 2))
+        if fetch >= n_items:
+            break
+        edge = recs.groupBy("user").agg(
+            F.max(F.when(F.col("pos") == k - 1, F.col("score"))).alias("kth"),
+            F.max(F.when(F.col("pos") == fetch - 1, F.col("score"))).alias("last"))
+        if edge.where(F.col("kth") == F.col("last")).limit(1).count() == 0:
+            break
+        fetch = min(2 * fetch, n_items)
     named = recs.join(rm.users, "user").join(rm.films, "item")
     ranked = R.rerank(named, "user_id", "movie_id", k)
     films = load_table(spark, data_dir, "films").select("movie_id", "title")
-    return ranked.join(films, "movie_id", "left").select(
-        "user_id", "rank", "movie_id", "title", F.round("score", 2).alias("score"))
+    return ranked.join(films, "movie_id", "left").select("user_id", "rank", "movie_id", "title", "score")
 
 
 def _default_model(spark: SparkSession, data_dir: str) -> RatingModel:

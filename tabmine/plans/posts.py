@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabmine.operators import text as T
 from tabmine.plans.store import materialize, shared
 from tabmine.sources import keyed
-from tabmine.sources.records import decode_records
+from tabmine.sources.records import decode_json, decode_records, split_valid
 from tabmine.sources.tables import load_table, table_path
 from tabmine.session import work_path
 
@@ -34,9 +34,12 @@ def decode_posts(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = (
 def decoded_posts(spark: SparkSession, data_dir: str) -> DecodedPosts:
     """Decoded posts of the table, stored once per session together with the quarantine."""
     def build() -> DecodedPosts:
-        out = decode_posts(load_table(spark, data_dir, "posts"))
-        return DecodedPosts(materialize(spark, out.valid, "posts_valid"),
-                            materialize(spark, out.rejected, "posts_quarantine"))
+        # One parse pass: every line is stored once with its reject reason,
+        # and the valid rows and the quarantine are filters of that table.
+        stored = materialize(spark, decode_json(load_table(spark, data_dir, "posts"), "value", POST_FIELDS),
+                             "posts_decoded")
+        valid, rejected = split_valid(stored, POST_FIELDS)
+        return DecodedPosts(valid, rejected)
     return shared(spark, ("posts", data_dir), build)
 
 
@@ -101,19 +104,17 @@ def positioned_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def post_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the posts into a keyed table at a path of its own, then load them again.
+    """Load the posts into a keyed table at a path of its own; undecodable lines go to a quarantine.
 
-    The second load merges the same lines into the stored table; the result
-    equals the first load, which shows that a reload adds nothing.
+    Merging the same lines again into the stored table leaves it unchanged
+    (see :func:`load_posts_keyed`), so a repeated load is safe.
     """
     base = work_path(spark, "post_documents")
     lines = positioned_lines(spark, table_path(data_dir, "posts"))
-    first, rejected = load_posts_keyed(spark, lines, None)
-    keyed.write_keyed(first, f"{base}/v1")
+    table, rejected = load_posts_keyed(spark, lines, None)
+    keyed.write_keyed(table, f"{base}/table")
     rejected.write.parquet(f"{base}/quarantine")
-    again, _ = load_posts_keyed(spark, lines, keyed.load_keyed(spark, f"{base}/v1"))
-    keyed.write_keyed(again, f"{base}/v2")
-    return keyed.load_keyed(spark, f"{base}/v2")
+    return keyed.load_keyed(spark, f"{base}/table")
 
 
 _VALID_POSTS = """

@@ -97,6 +97,8 @@ def test_top20_titles(spark, sf001):
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
     assert len(rows) in (0, 20) or len(rows) == films.rating_model(spark, sf001).model.itemFactors.count()
     assert all(r.score == round(r.score, 2) for r in rows)
+    for a, b in zip(rows, rows[1:]):
+        assert a.score > b.score or (a.score == b.score and a.movie_id < b.movie_id)
     assert not films.film_top20_for_user(spark, sf001, [-5]).collect()
 
 
@@ -203,3 +205,21 @@ def test_keyed_upsert_later_batch_wins(spark):
     incoming = spark.createDataFrame([(2, "c", 0), (2, "d", 1), (3, "e", 0)], "k long, v string, pos int")
     got = sorted(map(tuple, keyed.upsert(stored, incoming, ["k"], batch_order=["pos"]).collect()))
     assert got == [(1, "a"), (2, "d"), (3, "e")]
+
+
+def test_post_reload_changes_nothing(spark, odd_dir, scratch):
+    lines = posts.positioned_lines(spark, f"{odd_dir}/posts.parquet")
+    first, _ = posts.load_posts_keyed(spark, lines, None)
+    keyed.write_keyed(first, f"{scratch}/v1")
+    stored = keyed.load_keyed(spark, f"{scratch}/v1")
+    again, _ = posts.load_posts_keyed(spark, lines, stored)
+    middle = lines.count() // 2
+    half_a = lines.where(F.col("row") < middle)
+    half_b = lines.where(F.col("row") >= middle)
+    a, _ = posts.load_posts_keyed(spark, half_a, None)
+    keyed.write_keyed(a, f"{scratch}/a")
+    both, _ = posts.load_posts_keyed(spark, half_b, keyed.load_keyed(spark, f"{scratch}/a"))
+    want = sorted(map(tuple, first.collect()), key=repr)
+    assert sorted(map(tuple, again.collect()), key=repr) == want
+    assert len(want) == len({r[0] for r in want})
+    assert sorted(map(tuple, both.collect()), key=repr) == want
