@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -108,6 +108,11 @@ def drop_nan(df: DataFrame, col: ColumnLike) -> DataFrame:
     return df.where(c.isNotNull() & ~F.isnan(c))
 
 
+def filter_nested(df: DataFrame, cond: Column) -> DataFrame:
+    """Filter on any expression, including fields of struct and array columns, which pass through whole."""
+    return df.where(cond)
+
+
 def encode_categories(col: ColumnLike, mapping: Mapping, default) -> Column:
     """A CASE expression mapping exact values to codes; unknown and null take ``default``."""
     c = _col(col)
@@ -240,6 +245,19 @@ def union_all(*dfs: DataFrame, by_name: bool = False) -> DataFrame:
     return reduce(lambda a, b: a.union(b), dfs)
 
 
+# ------------------------------------------------------------------ SQL
+
+def run_sql(spark: SparkSession, text: str, views: Mapping[str, DataFrame] | None = None,
+            args: Mapping[str, object] | None = None) -> DataFrame:
+    """Register ``views`` as temporary views and run a SQL statement with named parameters.
+
+    Parameters (``:name`` markers) are bound, never pasted into the text.
+    """
+    for name, view in (views or {}).items():
+        view.createOrReplaceTempView(name)
+    return spark.sql(text, args=dict(args) if args else None)
+
+
 # ---------------------------------------------------------- inspection
 
 def profile_table(df: DataFrame) -> DataFrame:

@@ -113,8 +113,8 @@ def film_top20_for_user(spark: SparkSession, data_dir: str, user_ids: list[int]
         fetch = min(2 * fetch, n_items)
     named = recs.join(rm.users, "user").join(rm.films, "item")
     ranked = R.rerank(named, "user_id", "movie_id", k)
-    films = load_table(spark, data_dir, "films").select("movie_id", "title")
-    return ranked.join(films, "movie_id", "left").select("user_id", "rank", "movie_id", "title", "score")
+    titled = R.enrich_ranked(ranked, load_table(spark, data_dir, "films"), "movie_id", ["title"])
+    return titled.select("user_id", "rank", "movie_id", "title", "score")
 
 
 def _default_model(spark: SparkSession, data_dir: str) -> RatingModel:

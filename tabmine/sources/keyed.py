@@ -56,3 +56,18 @@ def lookup_by_key(df: DataFrame, key: str, values: Sequence) -> DataFrame:
     """Whole rows whose key is one of ``values``; the filter is pushed into the scan."""
     wanted = sorted(set(values))
     return df.where(F.col(key).isin(wanted))
+
+
+def upsert_json(stored: DataFrame | None, docs: DataFrame, col: str, fields: dict[str, str], key: Sequence[str],
+                position: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decode JSON documents and merge them into a keyed table; later documents win whole.
+
+    ``position`` names a column that orders documents of one batch.  Returns
+    ``(merged table, rejected documents with a reason)``.
+    """
+    from tabmine.sources.records import decode_records
+
+    keep = (position,) if position else ()
+    valid, rejected = decode_records(docs, col, fields, keep=keep)
+    merged = upsert(stored, valid.select(*fields, *keep), key, batch_order=list(keep))
+    return merged, rejected

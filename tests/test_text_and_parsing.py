@@ -112,3 +112,27 @@ def test_decoded_text_is_exact(spark):
     df = spark.createDataFrame([(r,) for r in raw], "value string")
     got = {r.id: r.text for r in posts.decode_posts(df).valid.collect()}
     assert got == {1: "café\tline\nnext", 2: "café"}
+
+
+def test_run_sql_binds_parameters(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "k long, v string")
+    got = R.run_sql(spark, "SELECT k FROM t WHERE v = :v ORDER BY k", {"t": df}, {"v": "b"})
+    assert [r.k for r in got.collect()] == [2, 3]
+
+
+def test_nested_columns_pass_through_filters(spark):
+    # Made-up people with nested names and language lists.
+    df = spark.createDataFrame(
+        [(("James", "", "Smith"), ["Java", "Scala"], "OH"), (("Anna", "Rose", ""), ["Spark"], "NY")],
+        "name struct<first:string, middle:string, last:string>, languages array<string>, state string")
+    got = R.filter_nested(df, F.array_contains("languages", "Java") & (F.col("name.last") == "Smith")).collect()
+    assert len(got) == 1 and got[0].name.first == "James" and got[0].languages == ["Java", "Scala"]
+
+
+def test_json_upsert_later_document_wins(spark):
+    from tabmine.sources.keyed import upsert_json
+    # Made-up documents.
+    docs = spark.createDataFrame([('{"id": 1, "v": "a"}', 0), ('{"id": 1, "v": "b"}', 1), ("oops", 2),
+                                  ('{"id": 2, "v": "c"}', 3)], "doc string, pos int")
+    merged, rejected = upsert_json(None, docs, "doc", {"id": "integer", "v": "string"}, ["id"], position="pos")
+    assert sorted(map(tuple, merged.collect())) == [(1, "b"), (2, "c")] and rejected.count() == 1
