@@ -113,7 +113,8 @@ def basket_completion(spark: SparkSession, data_dir: str, min_support: float = 0
                       min_confidence: float = 0.125) -> DataFrame:
     """Suggestions for each recent order from the rules mined over all orders."""
     run = shared_analysis(spark, data_dir, ALL_LINES, min_support, min_confidence)
-    recent = B.build_baskets(load_lines(spark, data_dir, RECENT_LINES), load_table(spark, data_dir, "products"))
+    recent = materialize(spark, B.build_baskets(load_lines(spark, data_dir, RECENT_LINES),
+                                                load_table(spark, data_dir, "products")), "recent_baskets")
     return B.complete_baskets(run.rules, recent)
 
 
