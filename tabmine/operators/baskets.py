@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Beyond this many items an itemset would expand into more than ~10^6 rules.
 MAX_RULE_ITEMSET_SIZE = 20
+# Largest itemset table that mining is allowed to enumerate when every subset is frequent.
+MAX_ENUMERATED_ITEMSETS = 10**8
 
 
 def build_baskets(lines: DataFrame, catalog: DataFrame, basket: str = "order_id",
@@ -56,6 +58,13 @@ def mine_itemsets(baskets: DataFrame, min_support: float, items: str = "items",
     transactions that are grouped per item partition, so no basket and no hot
     item is ever gathered into one task.  Baskets must hold distinct items.
     """
+    if min_support * basket_count(baskets, items) <= 1:
+        # Every subset of every basket is frequent; refuse output that cannot be enumerated.
+        total = baskets.agg(F.sum(F.pow(F.lit(2.0), F.size(items)) - 1)).first()[0] or 0
+        if total > MAX_ENUMERATED_ITEMSETS:
+            raise ValueError(
+                f"support {min_support} keeps every subset of every basket (up to {total:.3g} itemsets); "
+                "raise the support")
     if not num_partitions:
         # Spread the conditional FP-trees over the shuffle width, not the
         # (possibly tiny) number of input files.

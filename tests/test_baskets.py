@@ -183,3 +183,10 @@ def test_repeated_lines_and_null_names_in_baskets(spark):
     assert got == {1: (["a", "b"], 2), 2: ([], 0)}
     lists = {r.order_id: (r.items, r.n_lines) for r in B.ordered_item_lists(lines, catalog).collect()}
     assert lists == {1: (["b", "b", "a"], 3), 2: ([], 1)}
+
+
+def test_mining_refuses_support_that_keeps_every_subset(spark):
+    rows = [(1, [f"i{j}" for j in range(40)]), (2, ["a"])]
+    baskets = spark.createDataFrame(rows, "order_id long, items array<string>")
+    with pytest.raises(ValueError):
+        B.mine_itemsets(baskets, 0.1)
