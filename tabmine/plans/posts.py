@@ -89,12 +89,14 @@ def load_posts_keyed(spark: SparkSession, lines: DataFrame, stored: DataFrame |
     """Merge post lines into a table keyed by id; later lines win.
 
     ``lines`` carries ``value`` plus its position columns ``file`` and ``row``,
-    which order lines of one batch.  Returns ``(merged table, rejected lines)``.
+    which order lines of one batch.  The lines are decoded once and stored;
+    returns ``(merged table, rejected lines)``.
     """
-    out = decode_posts(lines, keep=("file", "row"))
-    incoming = out.valid.select(*POST_FIELDS, F.struct("file", "row").alias("__pos"))
+    decoded = materialize(spark, decode_json(lines, "value", POST_FIELDS, keep=("file", "row")), "post_lines")
+    valid, rejected = split_valid(decoded, POST_FIELDS, keep=("file", "row"))
+    incoming = valid.select(*POST_FIELDS, F.struct("file", "row").alias("__pos"))
     merged = keyed.upsert(stored, incoming, ["id"], batch_order=["__pos"])
-    return merged, out.rejected
+    return merged, rejected
 
 
 def positioned_lines(spark: SparkSession, path: str) -> DataFrame:
