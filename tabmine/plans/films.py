@@ -66,8 +66,8 @@ def rating_model(spark: SparkSession, data_dir: str, rank: int = 10, max_iter: i
     def build() -> RatingModel:
         users, films = _id_tables(spark, data_dir)
         train, test = _split_sides(spark, data_dir)
-        parts = max(spark.sparkContext.defaultParallelism, 1)
-        model = R.fit_als(train.repartition(parts), "user", "item", "rating", rank, max_iter, reg, seed)
+        # ALS partitions the ratings into its own user and item blocks, so no repartition is needed.
+        model = R.fit_als(train, "user", "item", "rating", rank, max_iter, reg, seed)
         return RatingModel(model, users, films, train, test)
     return shared(spark, ("rating_model", data_dir, rank, max_iter, reg, seed), build)
 

@@ -39,10 +39,11 @@ def pickup_model(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 1)
     """k-means on an 80/20 keyed split, fitted once per session."""
     def build() -> PickupClusters:
         pts = pickup_points(spark, data_dir)
-        # Repartition before fitting: a single-row-group file would otherwise feed one task.
         marked = E.split_rows(pts, 0.8, SPLIT_SEED, key=None, flag="is_train")
         train = materialize(spark, marked.where("is_train").drop("is_train"), "pickup_train")
         test = materialize(spark, marked.where(~F.col("is_train")).drop("is_train"), "pickup_test")
+        # k-means makes up to 20 passes over the training points; spreading them
+        # once over every core is cheaper than 20 passes over few large files.
         parts = max(spark.sparkContext.defaultParallelism, 1)
         model = M.fit_kmeans(train.repartition(parts), COORDS, k=k, seed=seed, max_iter=20, tol=1e-4)
         return PickupClusters(model, train, test)
