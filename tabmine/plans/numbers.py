@@ -28,13 +28,6 @@ def number_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_topic_folder(spark, data_dir, work, glob="messages.parquet")
 
 
-def number_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest, stop, and start it again on the same checkpoint; the sink holds each message once."""
-    work = work_path(spark, "number_restart")
-    ingest_topic_folder(spark, data_dir, work, glob="messages.parquet")
-    return ingest_topic_folder(spark, data_dir, work, glob="messages.parquet")
-
-
 def even_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded non-null numbers with remainder 0 modulo 2, largest first."""
     sink = number_stream_ingest(spark, data_dir)
