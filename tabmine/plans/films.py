@@ -183,15 +183,21 @@ def latest_ratings(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
                         ["user_id", "movie_id"], order_by=["rated_at", "rating"], later_batch_wins=False)
 
 
+def merge_ratings(spark: SparkSession, table: str | None, batch: DataFrame, out: str) -> DataFrame:
+    """Merge a batch of ratings into the keyed table stored at ``table`` (None: empty) and write it to ``out``."""
+    stored = keyed.load_keyed(spark, table) if table else None
+    keyed.write_keyed(latest_ratings(stored, batch), out)
+    return keyed.load_keyed(spark, out)
+
+
 def latest_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the ratings in two batches (split by a hash of the rows) into a keyed table."""
+    """Load every rating into an empty table keyed by user and film, at a path of its own.
+
+    Later batches are merged with :func:`merge_ratings`; the winner per pair
+    does not depend on how the rows were split into batches.
+    """
     base = work_path(spark, "latest_ratings")
-    ratings = load_table(spark, data_dir, "film_ratings")
-    marked = E.split_rows(ratings, 0.5, 17, key=None, flag="first")
-    keyed.write_keyed(latest_ratings(None, marked.where("first").drop("first")), f"{base}/v1")
-    merged = latest_ratings(keyed.load_keyed(spark, f"{base}/v1"), marked.where(~F.col("first")).drop("first"))
-    keyed.write_keyed(merged, f"{base}/v2")
-    return keyed.load_keyed(spark, f"{base}/v2")
+    return merge_ratings(spark, None, load_table(spark, data_dir, "film_ratings"), f"{base}/v1")
 
 
 def publish_ratings_topic(spark: SparkSession, data_dir: str) -> DataFrame:
