@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmine.functions.scalar import cell_failed, parse_cell, percent_error, trimmed
+from tabmine.functions.scalar import cell_failed, parse_cell, percent_error
 from tabmine.operators import evaluation as V
 from tabmine.operators import features as E
 from tabmine.operators import models as M
@@ -143,7 +143,6 @@ def price_model(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> P
 def house_price_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients, iterations and train/test quality of the penalised model, as name/value rows."""
     pm = price_model(spark, data_dir)
-    lr = pm.model.stages[-1]
     summary = M.regression_summary(pm.model)
     test_r2 = V.r_squared(M.score(pm.model, pm.test), "price", "prediction")
     n_train, n_test = summary["n"], pm.test.count()
@@ -158,7 +157,6 @@ def house_price_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
         ("n_train", float(n_train)),
         ("n_test", float(n_test)),
     ]
-    assert lr is not None
     return spark.createDataFrame(values, "name string, value double")
 
 
