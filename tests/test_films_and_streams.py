@@ -223,3 +223,24 @@ def test_post_reload_changes_nothing(spark, odd_dir, scratch):
     assert sorted(map(tuple, again.collect()), key=repr) == want
     assert len(want) == len({r[0] for r in want})
     assert sorted(map(tuple, both.collect()), key=repr) == want
+
+
+def test_running_mention_counts_survive_restarts(spark, sf001, scratch):
+    from tabmine.operators.text import mention_counts
+    from tabmine.streaming import mentions
+
+    lines = spark.read.parquet(f"{sf001}/posts.parquet")
+    first, second = lines.randomSplit([0.6, 0.4], seed=4)
+    inbox, work = f"{scratch}/inbox", f"{scratch}/state"
+    first.write.mode("append").text(inbox)
+    mentions.run_mention_counts(spark, inbox, work)
+    mentions.run_mention_counts(spark, inbox, work)
+    second.write.mode("append").text(inbox)
+    mentions.run_mention_counts(spark, inbox, work)
+    got = {r.mention: r.occurrences for r in mentions.current_counts(spark, work).collect()}
+    valid = posts.post_records_decode(spark, sf001)
+    want = {r.mention: r.occurrences
+            for r in mention_counts(valid, "text", F.col("country") == "Indonesia").collect()}
+    assert got == want
+    quarantined = spark.read.parquet(f"{work}/quarantine").count()
+    assert quarantined == posts.decoded_posts(spark, sf001).rejected.count()
