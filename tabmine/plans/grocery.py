@@ -265,3 +265,29 @@ def wide_basket_file(lines: DataFrame, catalog: DataFrame, path: str) -> int:
         catalog.select("product_id", "product_name", F.lit(True).alias("__found")), "product_id", "left")
     found = named.withColumn("__found", F.coalesce("__found", F.lit(False)))
     return write_wide_baskets(found, path, "order_id", "product_name", "add_to_cart_order", present="__found")
+
+
+# ------------------------------------------------------------ reports
+
+def grocery_rule_table(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                       min_confidence: float = 0.125) -> DataFrame:
+    """Every stored one-consequent rule over all orders, not only the most confident ones."""
+    return shared_analysis(spark, data_dir, ALL_LINES, min_support, min_confidence).rules
+
+
+def basket_analysis_report(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                           min_confidence: float = 0.125) -> DataFrame:
+    """The counts of one mining run: lines, lines without a product, baskets, itemsets and rules."""
+    run = shared_analysis(spark, data_dir, ALL_LINES, min_support, min_confidence)
+    lines = load_lines(spark, data_dir).count()
+    values = [("lines", lines), ("lines_without_product", run.lines_without_product),
+              ("baskets", run.n_baskets), ("itemsets", run.itemsets.count()), ("rules", run.rules.count())]
+    return spark.createDataFrame(values, "metric string, value long")
+
+
+BASKET_ANALYSIS_LINES_SQL = """
+WITH l AS (SELECT product_id FROM order_lines_prior UNION ALL SELECT product_id FROM order_lines_train)
+SELECT 'lines' AS metric, CAST(count(*) AS BIGINT) AS value FROM l
+UNION ALL SELECT 'lines_without_product', CAST(count(*) AS BIGINT) FROM l
+  WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id)
+"""

@@ -249,3 +249,24 @@ SELECT CAST(ord AS INTEGER) AS position, column_name AS "column", type, rows, no
         "date", "price", "bedrooms", "bathrooms", "sqft_living", "sqft_lot", "floors", "waterfront",
         "yr_built", "zipcode", "lat", "long"]])
 ) + "\n) ORDER BY ord"
+
+
+def house_sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales holding a cell that does not parse, with the names of the failing columns."""
+    return typed_sales_tables(spark, data_dir).quarantine
+
+
+def _failed(c: str, kind: str) -> str:
+    parsed = {"double": _dbl(c), "int": _whole(c, "INTEGER"), "long": _whole(c, "BIGINT"),
+              "flag": f"CASE trim({c}) WHEN '1' THEN true WHEN '0' THEN false END",
+              "date8": f"TRY_STRPTIME(substr(nullif(trim({c}), ''), 1, 8), '%Y%m%d')",
+              "text": f"nullif(trim({c}), '')"}[kind]
+    return f"CASE WHEN nullif(trim({c}), '') IS NOT NULL AND ({parsed}) IS NULL THEN '{c}' END"
+
+
+HOUSE_SALES_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT *, list_filter([""" + ", ".join(_failed(src, kind) for src, kind in SALE_COLUMNS.values()) + """],
+                        lambda x: x IS NOT NULL) AS failed_columns
+  FROM house_sales) WHERE len(failed_columns) > 0
+"""

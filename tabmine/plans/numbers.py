@@ -34,3 +34,10 @@ def even_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = filter_modulo(sink.where(F.col("number").isNotNull()), "number", 2, 0)
     return kept.select("partition", "offset", "number").orderBy(
         F.col("number").desc(), F.col("partition").asc(), F.col("offset").asc())
+
+
+def number_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the topic dump rejected by the ingest, with the reason, each once."""
+    work = work_path(spark, "number_quarantine")
+    ingest_topic_folder(spark, data_dir, work, glob="messages.parquet")
+    return read_collection(spark, f"{work}/quarantine")

@@ -177,3 +177,11 @@ OCCUPANCY_FEATURE_VECTORS_SQL = f"""
 SELECT reading_id, [{', '.join(f'CAST({s} AS DOUBLE)' for s in SENSORS)}] AS features, Occupancy AS label
 FROM room_readings WHERE {_COMPLETE}
 """
+
+
+def occupancy_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings left out for a null measure, tree depth and node count, held-out accuracy and error."""
+    r = tree_report(spark, data_dir)
+    values = [("skipped_null_features", float(r["skipped_null_features"])), ("depth", float(r["depth"])),
+              ("nodes", float(r["nodes"])), ("accuracy", r["accuracy"]), ("test_error", r["test_error"])]
+    return spark.createDataFrame(values, "property string, value double")

@@ -129,3 +129,9 @@ n AS (SELECT count(*) AS rows FROM placements)
 SELECT "column", value, count(*) / any_value(n.rows) AS share
 FROM s, n WHERE value IS NOT NULL GROUP BY "column", value HAVING count(*) / any_value(n.rows) >= 0.4
 """
+
+
+def placement_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and test error of the placement tree, comparing decoded labels."""
+    r = placement_report(spark, data_dir)
+    return spark.createDataFrame([(r["accuracy"], r["test_error"])], "accuracy double, test_error double")

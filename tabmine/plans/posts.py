@@ -164,3 +164,8 @@ POSTS_CONTAINING_TEXT_SQL = f"""
 WITH p AS ({_VALID_POSTS}), k AS (SELECT id, text FROM p WHERE contains(text, 'ka'))
 SELECT id, text, CAST((SELECT count(*) FROM k) AS BIGINT) AS matches FROM k
 """
+
+
+def post_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post lines that failed to decode, with the reason."""
+    return decoded_posts(spark, data_dir).rejected

@@ -23,6 +23,7 @@ CASES = [
     (houses.house_price_correlations, houses.HOUSE_PRICE_CORRELATIONS_SQL),
     (houses.house_price_rank_correlation, houses.HOUSE_PRICE_RANK_CORRELATION_SQL),
     (houses.table_profile, houses.TABLE_PROFILE_SQL),
+    (houses.house_sales_quarantine, houses.HOUSE_SALES_QUARANTINE_SQL),
     (posts.post_records_decode, posts.POST_RECORDS_DECODE_SQL),
     (posts.indonesia_mention_totals, posts.INDONESIA_MENTION_TOTALS_SQL),
     (posts.indonesia_top_mentions, posts.INDONESIA_TOP_MENTIONS_SQL),
