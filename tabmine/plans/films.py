@@ -227,3 +227,26 @@ SELECT user_id, movie_id, rating, rated_at FROM (
                                ORDER BY rated_at DESC, rating DESC NULLS LAST) AS rn
   FROM film_ratings) WHERE rn = 1
 """
+
+
+def genre_rating_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and rating rows per genre; a film counts under every genre it lists (once each).
+
+    Ratings join the exploded catalogue on the film id; the catalogue side is
+    catalogue-sized, so the planner can broadcast it and the blockbuster film
+    never concentrates in one task.  Null ratings are counted as rows but not
+    averaged.
+    """
+    films = load_table(spark, data_dir, "films")
+    genres = films.select("movie_id", F.explode(F.array_distinct(split_literal("genres", "|"))).alias("genre"))
+    ratings = load_table(spark, data_dir, "film_ratings").select("movie_id", "rating")
+    return ratings.join(genres, "movie_id").groupBy("genre").agg(
+        F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("ratings"),
+        F.count("rating").alias("rated"))
+
+
+GENRE_RATING_AVERAGES_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM films)
+SELECT g.genre, avg(r.rating) AS avg_rating, CAST(count(*) AS BIGINT) AS ratings, CAST(count(r.rating) AS BIGINT) AS rated
+FROM film_ratings r JOIN g ON r.movie_id = g.movie_id GROUP BY g.genre
+"""

@@ -291,3 +291,26 @@ SELECT 'lines' AS metric, CAST(count(*) AS BIGINT) AS value FROM l
 UNION ALL SELECT 'lines_without_product', CAST(count(*) AS BIGINT) FROM l
   WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id)
 """
+
+
+def reorder_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, reordered lines and reorder share per department and aisle over both line tables.
+
+    Lines join the catalogue (unknown and null product ids drop out); a null
+    ``reordered`` counts as a line but not as a reorder and not in the share.
+    """
+    lines = load_lines(spark, data_dir).select("product_id", "reordered")
+    products = load_table(spark, data_dir, "products").select("product_id", "department_id", "aisle_id")
+    joined = lines.join(products, "product_id")
+    return joined.groupBy("department_id", "aisle_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("reordered"), F.lit(0)).cast("long").alias("reorders"),
+        F.avg(F.col("reordered").cast("double")).alias("reorder_share"))
+
+
+REORDER_RATE_BY_DEPARTMENT_SQL = """
+WITH l AS (SELECT product_id, reordered FROM order_lines_prior UNION ALL SELECT product_id, reordered FROM order_lines_train)
+SELECT p.department_id, p.aisle_id, CAST(count(*) AS BIGINT) AS lines,
+       CAST(coalesce(sum(l.reordered), 0) AS BIGINT) AS reorders, avg(CAST(l.reordered AS DOUBLE)) AS reorder_share
+FROM l JOIN products p ON l.product_id = p.product_id GROUP BY p.department_id, p.aisle_id
+"""

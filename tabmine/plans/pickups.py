@@ -92,3 +92,19 @@ SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(base) AS BIGINT) AS non_null
        CAST(count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS BIGINT) AS non_null_coordinates
 FROM pickups
 """
+
+
+def pickups_per_hour_and_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per local hour of day (0-23) and dispatch base, from the ``M/D/YYYY H:MM:SS`` text.
+
+    Unparseable times form the null hour; every row counts, repeats included.
+    """
+    raw = load_table(spark, data_dir, "pickups")
+    hour = F.hour(F.try_to_timestamp("dt", F.lit("M/d/yyyy H:mm:ss")))
+    return raw.groupBy(hour.alias("hour"), "base").agg(F.count(F.lit(1)).alias("pickups"))
+
+
+PICKUPS_PER_HOUR_AND_BASE_SQL = """
+SELECT CAST(hour(try_strptime(dt, '%m/%d/%Y %H:%M:%S')) AS INTEGER) AS hour, base, CAST(count(*) AS BIGINT) AS pickups
+FROM pickups GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabmine.operators import text as T
@@ -169,3 +169,27 @@ SELECT id, text, CAST((SELECT count(*) FROM k) AS BIGINT) AS matches FROM k
 def post_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post lines that failed to decode, with the reason."""
     return decoded_posts(spark, data_dir).rejected
+
+
+def mentions_by_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent mention texts of each country, ties by text, ranked 1..k.
+
+    Occurrences are counted per (country, mention) first, so each country's
+    ranking window holds one row per distinct mention, not one per occurrence.
+    """
+    valid = post_records_decode(spark, data_dir).where(F.col("country").isNotNull())
+    counts = valid.select("country", F.explode(T.mentions_in("text")).alias("mention")).groupBy(
+        "country", "mention").agg(F.count(F.lit(1)).alias("occurrences"))
+    w = Window.partitionBy("country").orderBy(F.col("occurrences").desc(), F.col("mention").asc())
+    return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
+        "country", "rank", "mention", "occurrences")
+
+
+MENTIONS_BY_COUNTRY_SQL = f"""
+WITH p AS ({_VALID_POSTS}),
+m AS (SELECT country, unnest(list_filter(string_split(text, ' '), lambda x: starts_with(x, '@') AND length(x) > 1)) AS mention
+      FROM p WHERE country IS NOT NULL AND text IS NOT NULL),
+c AS (SELECT country, mention, CAST(count(*) AS BIGINT) AS occurrences FROM m GROUP BY country, mention),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY country ORDER BY occurrences DESC, mention) AS INTEGER) AS rank FROM c)
+SELECT country, rank, mention, occurrences FROM r WHERE rank <= 10
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabmine.plans import films, houses, occupancy, pickups, placements, posts, vehicles
+from tabmine.plans import films, grocery, houses, occupancy, pickups, placements, posts, vehicles
 from tests.oracle import assert_same
 
 CASES = [
@@ -38,6 +38,10 @@ CASES = [
     (vehicles.vehicle_mpg_by_class_year, vehicles.VEHICLE_MPG_BY_CLASS_YEAR_SQL),
     (vehicles.vehicle_mpg_pivot, vehicles.VEHICLE_MPG_PIVOT_SQL),
     (vehicles.vehicle_full_names, vehicles.VEHICLE_FULL_NAMES_SQL),
+    (grocery.reorder_rate_by_department, grocery.REORDER_RATE_BY_DEPARTMENT_SQL),
+    (films.genre_rating_averages, films.GENRE_RATING_AVERAGES_SQL),
+    (pickups.pickups_per_hour_and_base, pickups.PICKUPS_PER_HOUR_AND_BASE_SQL),
+    (posts.mentions_by_country, posts.MENTIONS_BY_COUNTRY_SQL),
 ]
 
 
