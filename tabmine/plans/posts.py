@@ -72,17 +72,18 @@ def post_word_counts_folded(spark: SparkSession, data_dir: str, min_count: int =
     return T.folded_word_counts(post_records_decode(spark, data_dir), "text", min_count)
 
 
-def posts_containing(posts: DataFrame, text: str) -> DataFrame:
-    """Posts whose text holds ``text`` exactly, with the number of such posts on every row."""
-    kept = posts.where(F.col("text").contains(text)).select("id", "text")
-    matches = kept.count()
-    return kept.withColumn("matches", F.lit(matches).cast("long"))
+def posts_containing(spark: SparkSession, posts: DataFrame, text: str) -> DataFrame:
+    """Posts whose text holds ``text`` exactly, with the number of such posts on every row.
+
+    The kept rows are stored once, so the count and any later use read them
+    instead of filtering the posts again.
+    """
+    kept = materialize(spark, posts.where(F.col("text").contains(text)).select("id", "text"), "posts_matching")
+    return kept.withColumn("matches", F.lit(kept.count()).cast("long"))
 
 
 def posts_containing_text(spark: SparkSession, data_dir: str, text: str = "ka") -> DataFrame:
-    kept = materialize(spark, post_records_decode(spark, data_dir).where(F.col("text").contains(text))
-                       .select("id", "text"), "posts_matching")
-    return kept.withColumn("matches", F.lit(kept.count()).cast("long"))
+    return posts_containing(spark, post_records_decode(spark, data_dir), text)
 
 
 def load_posts_keyed(spark: SparkSession, lines: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
