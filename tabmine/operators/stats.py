@@ -87,9 +87,13 @@ def value_ranks(values: DataFrame, col: str, ranges: int = 512, error: float = 0
     counts = values.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
     counts = counts.withColumn("__v", F.col(col).cast("double"))
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted({q for q in counts.approxQuantile("__v", probs, error) if q is not None and not math.isnan(q)})
-    splits = [-math.inf, *cuts, math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="__v", outputCol="__b", handleInvalid="keep").transform(counts)
+    found = counts.approxQuantile("__v", probs, error) if probs else []
+    cuts = sorted({q for q in found if q is not None and not math.isnan(q)})
+    if cuts:
+        splits = [-math.inf, *cuts, math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="__v", outputCol="__b", handleInvalid="keep").transform(counts)
+    else:
+        bucketed = counts.withColumn("__b", F.lit(0.0))
     totals = bucketed.groupBy("__b").agg(F.sum("__n").alias("__tot"))
     offsets = totals.withColumn(
         "__off", F.sum("__tot").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)))

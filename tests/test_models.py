@@ -231,3 +231,28 @@ def test_elastic_net_laws(spark, sf001):
 def test_feature_vectors_are_arrays(spark, sf0001):
     df = occupancy.occupancy_feature_vectors(spark, sf0001)
     assert dict(df.dtypes)["features"] == "array<double>"
+
+
+def test_value_ranks_across_many_ranges(spark):
+    import random
+    rnd = random.Random(3)
+    # A hot value holding a third of the rows, ties elsewhere, and a long tail.
+    values = [5.0] * 300 + [rnd.choice([1.0, 2.0, 3.0]) for _ in range(200)] + [rnd.random() * 100 for _ in range(400)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for ranges in (1, 3, 16, 512):
+        got = {r.v: r.rank for r in C.value_ranks(df, "v", ranges=ranges).collect()}
+        order = sorted(values)
+        want = {}
+        for v in set(values):
+            first = order.index(v) + 1
+            last = len(order) - order[::-1].index(v)
+            want[v] = (first + last) / 2
+        assert got == pytest.approx(want)
+
+
+def test_dense_ids_are_a_permutation(spark):
+    from tabmine.operators.recommend import dense_ids
+    ids = spark.createDataFrame([(i * 7919 + (1 << 40),) for i in range(3000)] + [(None,), (5,), (5,)], "u long")
+    table = dense_ids(ids, "u", "idx", buckets=7).collect()
+    assert sorted(r.idx for r in table) == list(range(3001))
+    assert len({r.u for r in table}) == 3001
