@@ -190,3 +190,14 @@ def test_mining_refuses_support_that_keeps_every_subset(spark):
     baskets = spark.createDataFrame(rows, "order_id long, items array<string>")
     with pytest.raises(ValueError):
         B.mine_itemsets(baskets, 0.1)
+
+
+def test_empty_inputs_give_empty_results(spark):
+    empty = spark.createDataFrame([], "order_id long, items array<string>")
+    sets = B.mine_itemsets(empty, 0.1)
+    assert sets.count() == 0
+    rules = B.single_consequent_rules(sets, 0, 0.5)
+    assert rules.count() == 0 and B.top_rules(rules, 5).count() == 0
+    probe = spark.createDataFrame([(1, ["a"]), (2, [])], "order_id long, items array<string>")
+    got = {r.order_id: r.suggestions for r in B.complete_baskets(rules, probe).collect()}
+    assert got == {1: [], 2: []}
