@@ -38,10 +38,15 @@ class BasketAnalysis:
     itemsets: DataFrame
     rules: DataFrame
     n_baskets: int
-    lines_without_product: int
+    unmatched_lines: DataFrame
     min_support: float
     min_confidence: float
 
+    @property
+    def lines_without_product(self) -> int:
+        """Lines whose product id is null or missing from the catalogue (one anti-join pass, on demand)."""
+        return self.unmatched_lines.count()
+
     def top_itemsets(self, k: int = 10, min_size: int = 1, freq_name: str = "freq") -> DataFrame:
         return B.top_itemsets(self.itemsets, k, min_size, freq_name)
 
@@ -58,7 +63,7 @@ def basket_analysis(spark: SparkSession, data_dir: str, tables: tuple[str, ...]
     """
     lines = load_lines(spark, data_dir, tables)
     products = load_table(spark, data_dir, "products")
-    unmatched = lines.join(products.select("product_id"), "product_id", "left_anti").count()
+    unmatched = lines.join(products.select("product_id"), "product_id", "left_anti")
     baskets = materialize(spark, B.build_baskets(lines, products), "baskets")
     n = B.basket_count(baskets)
     itemsets = materialize(spark, B.mine_itemsets(baskets, min_support), "itemsets")

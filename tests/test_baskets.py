@@ -201,3 +201,10 @@ def test_empty_inputs_give_empty_results(spark):
     probe = spark.createDataFrame([(1, ["a"]), (2, [])], "order_id long, items array<string>")
     got = {r.order_id: r.suggestions for r in B.complete_baskets(rules, probe).collect()}
     assert got == {1: [], 2: []}
+
+
+def test_analysis_report_counts(spark, odd_dir):
+    got = {r.metric: r.value for r in G.basket_analysis_report(spark, odd_dir).collect()}
+    want = dict(duck(odd_dir, G.BASKET_ANALYSIS_LINES_SQL))
+    assert got["lines"] == want["lines"] and got["lines_without_product"] == want["lines_without_product"]
+    assert got["baskets"] == G.order_baskets(spark, odd_dir).count()
