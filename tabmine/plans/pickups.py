@@ -100,7 +100,10 @@ def pickups_per_hour_and_base(spark: SparkSession, data_dir: str) -> DataFrame:
     Unparseable times form the null hour; every row counts, repeats included.
     """
     raw = load_table(spark, data_dir, "pickups")
-    hour = F.hour(F.try_to_timestamp("dt", F.lit("M/d/yyyy H:mm:ss")))
+    # The hour is read from the text itself, so no session time zone (and no
+    # daylight-saving gap) can move it; the parse only checks that it is a time.
+    valid = F.try_to_timestamp("dt", F.lit("M/d/yyyy H:mm:ss")).isNotNull()
+    hour = F.when(valid, F.regexp_extract("dt", r" (\d{1,2}):", 1).cast("int"))
     return raw.groupBy(hour.alias("hour"), "base").agg(F.count(F.lit(1)).alias("pickups"))
 
 
