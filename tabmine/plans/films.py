@@ -100,17 +100,7 @@ def film_top20_for_user(spark: SparkSession, data_dir: str, user_ids: list[int]
     wanted = spark.createDataFrame([(u,) for u in (user_ids or [1])], "user_id long")
     users = materialize(spark, wanted.join(rm.users, "user_id").select("user"), "chosen_users")
     n_items = rm.model.itemFactors.count()
-    fetch = min(2 * k, n_items)
-    while True:
-        recs = R.recommend_for(rm.model, users, fetch, "user", "item").withColumn("score", F.round("score", 2))
-        if fetch >= n_items:
-            break
-        edge = recs.groupBy("user").agg(
-            F.max(F.when(F.col("pos") == k - 1, F.col("score"))).alias("kth"),
-            F.max(F.when(F.col("pos") == fetch - 1, F.col("score"))).alias("last"))
-        if edge.where(F.col("kth") == F.col("last")).limit(1).count() == 0:
-            break
-        fetch = min(2 * fetch, n_items)
+    recs = R.settled_top(lambda n: R.recommend_for(rm.model, users, n, "user", "item"), k, n_items, "user", digits=2)
     named = recs.join(rm.users, "user").join(rm.films, "item")
     ranked = R.rerank(named, "user_id", "movie_id", k)
     titled = R.enrich_ranked(ranked, load_table(spark, data_dir, "films"), "movie_id", ["title"])
@@ -124,7 +114,9 @@ def _default_model(spark: SparkSession, data_dir: str) -> RatingModel:
 def recommend_top10_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best-scored films for every training user, written as a table."""
     rm = _default_model(spark, data_dir)
-    recs = R.recommend_all(rm.model, k, "user", "item").join(rm.users, "user").join(rm.films, "item")
+    n_items = rm.model.itemFactors.count()
+    fetched = R.settled_top(lambda n: R.recommend_all(rm.model, n, "user", "item"), k, n_items, "user")
+    recs = fetched.join(rm.users, "user").join(rm.films, "item")
     ranked = R.rerank(recs, "user_id", "movie_id", k).select("user_id", "rank", "movie_id", "score")
     return materialize(spark, ranked, "recommendations")
 

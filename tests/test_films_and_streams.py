@@ -67,7 +67,8 @@ def test_top10_laws(spark, sf001):
     for u, rows in list(by_user.items())[:50]:
         rows.sort(key=lambda r: r.rank)
         assert [r.rank for r in rows] == list(range(1, min(10, len(items)) + 1))
-        assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
+        assert all(a.score > b.score or (a.score == b.score and a.movie_id < b.movie_id)
+                   for a, b in zip(rows, rows[1:]))
         for r in rows:
             assert r.score == pytest.approx(float(users[ids[u]] @ items[fids[r.movie_id]]), rel=1e-4, abs=1e-4)
 
