@@ -242,3 +242,18 @@ WITH g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre
 SELECT g.genre, avg(r.rating) AS avg_rating, CAST(count(*) AS BIGINT) AS ratings, CAST(count(r.rating) AS BIGINT) AS rated
 FROM film_ratings r JOIN g ON r.movie_id = g.movie_id GROUP BY g.genre
 """
+
+
+def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rating rows, non-null ratings, mean rating, first and last rating time."""
+    ratings = load_table(spark, data_dir, "film_ratings")
+    return ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("rating").alias("rated"), F.avg("rating").alias("avg_rating"),
+        F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"))
+
+
+USER_RATING_ACTIVITY_SQL = """
+SELECT user_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(rating) AS BIGINT) AS rated, avg(rating) AS avg_rating,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM film_ratings GROUP BY user_id
+"""

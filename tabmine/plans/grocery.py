@@ -319,3 +319,14 @@ SELECT p.department_id, p.aisle_id, CAST(count(*) AS BIGINT) AS lines,
        CAST(coalesce(sum(l.reordered), 0) AS BIGINT) AS reorders, avg(CAST(l.reordered AS DOUBLE)) AS reorder_share
 FROM l JOIN products p ON l.product_id = p.product_id GROUP BY p.department_id, p.aisle_id
 """
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per basket size (distinct product names), over the stored baskets of both line tables."""
+    baskets = B.build_baskets(load_lines(spark, data_dir), load_table(spark, data_dir, "products"))
+    return baskets.groupBy("n_items").agg(F.count(F.lit(1)).alias("orders"))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT n_items, CAST(count(*) AS BIGINT) AS orders FROM ({ORDER_BASKETS_SQL}) GROUP BY n_items
+"""

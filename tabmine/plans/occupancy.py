@@ -185,3 +185,17 @@ def occupancy_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     values = [("skipped_null_features", float(r["skipped_null_features"])), ("depth", float(r["depth"])),
               ("nodes", float(r["nodes"])), ("accuracy", r["accuracy"]), ("test_error", r["test_error"])]
     return spark.createDataFrame(values, "property string, value double")
+
+
+def room_occupancy_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and the share of occupied readings per room and hour of day, repeats included."""
+    raw = load_table(spark, data_dir, "room_readings")
+    return raw.groupBy("room", F.hour("date").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg(F.col(LABEL).cast("double")).alias("occupied_share"))
+
+
+ROOM_OCCUPANCY_BY_HOUR_SQL = """
+SELECT room, CAST(hour(date) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS readings,
+       avg(CAST(Occupancy AS DOUBLE)) AS occupied_share
+FROM room_readings GROUP BY room, hour(date)
+"""

@@ -42,6 +42,9 @@ CASES = [
     (films.genre_rating_averages, films.GENRE_RATING_AVERAGES_SQL),
     (pickups.pickups_per_hour_and_base, pickups.PICKUPS_PER_HOUR_AND_BASE_SQL),
     (posts.mentions_by_country, posts.MENTIONS_BY_COUNTRY_SQL),
+    (grocery.basket_size_distribution, grocery.BASKET_SIZE_DISTRIBUTION_SQL),
+    (films.user_rating_activity, films.USER_RATING_ACTIVITY_SQL),
+    (occupancy.room_occupancy_by_hour, occupancy.ROOM_OCCUPANCY_BY_HOUR_SQL),
 ]
 
 
