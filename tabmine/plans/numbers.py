@@ -41,3 +41,14 @@ def number_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_path(spark, "number_quarantine")
     ingest_topic_folder(spark, data_dir, work, glob="messages.parquet")
     return read_collection(spark, f"{work}/quarantine")
+
+
+VALID_MESSAGES_SQL = """
+WITH m AS (SELECT topic, "partition", "offset", "timestamp", try_cast(try(decode(value)) AS JSON) AS j FROM messages)
+SELECT topic, "partition", "offset", "timestamp", CAST(json_extract(j, '$.number') AS BIGINT) AS number
+FROM m WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.number') IN ('UBIGINT', 'BIGINT', 'NULL')
+"""
+
+EVEN_NUMBERS_SQL = f"""
+SELECT "partition", "offset", number FROM ({VALID_MESSAGES_SQL}) WHERE number IS NOT NULL AND number % 2 = 0
+"""

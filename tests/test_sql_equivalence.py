@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabmine.plans import films, grocery, houses, occupancy, pickups, placements, posts, vehicles
+from tabmine.plans import films, grocery, houses, numbers, occupancy, pickups, placements, posts, vehicles
 from tests.oracle import assert_same
 
 CASES = [
@@ -45,6 +45,8 @@ CASES = [
     (grocery.basket_size_distribution, grocery.BASKET_SIZE_DISTRIBUTION_SQL),
     (films.user_rating_activity, films.USER_RATING_ACTIVITY_SQL),
     (occupancy.room_occupancy_by_hour, occupancy.ROOM_OCCUPANCY_BY_HOUR_SQL),
+    (numbers.number_stream_ingest, numbers.VALID_MESSAGES_SQL),
+    (numbers.even_numbers, numbers.EVEN_NUMBERS_SQL),
 ]
 
 
