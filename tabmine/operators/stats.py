@@ -16,11 +16,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabmine.session import ensure_checkpoint_dir
+
 
 def pearson_expr(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation aggregate; null for zero variance or fewer than two pairs."""
@@ -78,37 +82,72 @@ def target_correlations(df: DataFrame, target: str, cols: Sequence[str]) -> Data
     return stats.select(F.inline(F.array(*entries)))
 
 
-def value_ranks(values: DataFrame, col: str, ranges: int = 512, error: float = 0.0005) -> DataFrame:
-    """``(col, rank)`` per distinct non-null value: 1 for the smallest, ties sharing their mean rank.
+def column_ranks(df: DataFrame, cols: Sequence[str], ranges: int | None = None,
+                 accuracy: int = 10_000) -> DataFrame:
+    """``(column, value, rank)`` for every distinct non-null value of each of ``cols``.
 
-    ``ranges`` bounds the per-range offset table that is broadcast; the
-    quantile boundaries brought to the driver number at most ``ranges - 1``.
+    Ranks start at 1 for the smallest value; tied values share the mean of
+    the ranks they span.  All columns are handled in one stacked pass: values
+    are counted per column, each column's distinct values are cut into up to
+    ``ranges`` ranges (by default four per shuffle partition) by one
+    approximate-percentile aggregation, running
+    counts are summed inside each range, and each range is shifted by the
+    total of the ranges before it.  Values find their range by binary search
+    (``Bucketizer``).  A value never straddles two ranges, so ties stay exact;
+    the range table (``len(cols) * ranges`` rows) is broadcast.
     """
-    counts = values.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
-    counts = counts.withColumn("__v", F.col(col).cast("double"))
+    if ranges is None:
+        # Four ranges per shuffle partition keep the within-range sorts spread over the cluster.
+        ranges = min(4096, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])).alias("kv")
+    ).select("kv.column", "kv.value").where(F.col("value").isNotNull())
+    counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("__n"))
     probs = [i / ranges for i in range(1, ranges)]
-    found = counts.approxQuantile("__v", probs, error) if probs else []
-    cuts = sorted({q for q in found if q is not None and not math.isnan(q)})
-    if cuts:
-        splits = [-math.inf, *cuts, math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="__v", outputCol="__b", handleInvalid="keep").transform(counts)
-    else:
-        bucketed = counts.withColumn("__b", F.lit(0.0))
-    totals = bucketed.groupBy("__b").agg(F.sum("__n").alias("__tot"))
-    offsets = totals.withColumn(
-        "__off", F.sum("__tot").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)))
-    within = Window.partitionBy("__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.join(F.broadcast(offsets.select("__b", F.coalesce("__off", F.lit(0)).alias("__off"))), "__b")
+    found: dict[str, list[float]] = {}
+    if probs:
+        # One aggregation for all columns; at most len(cols) * (ranges - 1) numbers reach the driver.
+        for row in counts.groupBy("column").agg(
+                F.percentile_approx("value", F.array(*[F.lit(p) for p in probs]), accuracy).alias("cuts")).collect():
+            found[row["column"]] = sorted({q for q in row["cuts"] or [] if q is not None and not math.isnan(q)})
+    parts = []
+    for c in cols:
+        part = counts.where(F.col("column") == c)
+        if found.get(c):
+            part = Bucketizer(splits=[-math.inf, *found[c], math.inf], inputCol="value", outputCol="__b",
+                              handleInvalid="keep").transform(part)
+        else:
+            part = part.withColumn("__b", F.lit(0.0))
+        parts.append(part)
+    bucketed = reduce(lambda a, b: a.unionByName(b), parts)
+    totals = bucketed.groupBy("column", "__b").agg(F.sum("__n").alias("__tot"))
+    before = Window.partitionBy("column").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("column", "__b", F.coalesce(F.sum("__tot").over(before), F.lit(0)).alias("__off"))
+    within = Window.partitionBy("column", "__b").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.join(F.broadcast(offsets), ["column", "__b"])
     below = F.col("__off") + F.coalesce(F.sum("__n").over(within), F.lit(0))
-    return ranked.select(col, (below + (F.col("__n") + 1) / 2.0).alias("rank"))
+    return ranked.select("column", "value", (below + (F.col("__n") + 1) / 2.0).alias("rank"))
+
+
+def value_ranks(values: DataFrame, col: str, ranges: int | None = None) -> DataFrame:
+    """``(col, rank)`` per distinct non-null value of one column."""
+    ranks = column_ranks(values, [col], ranges)
+    return ranks.select(F.col("value").alias(col), "rank")
 
 
 def with_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "_rank") -> DataFrame:
-    """Add an average-rank column for each of ``cols`` (rows must be complete in them)."""
+    """Add an average-rank column for each of ``cols`` (rows must be complete in them).
+
+    The ranks of all columns come from one :func:`column_ranks` table, which is
+    checkpointed once; each column then joins its slice of it on the value.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    table = column_ranks(df, cols).checkpoint()
     out = df
     for c in cols:
-        ranks = value_ranks(df.select(c), c).withColumnRenamed("rank", f"{c}{suffix}")
-        out = out.join(ranks, c, "inner")
+        ranks = table.where(F.col("column") == c).select(
+            F.col("value").alias(f"__{c}_v"), F.col("rank").alias(f"{c}{suffix}"))
+        out = out.join(ranks, F.col(c).cast("double") == F.col(f"__{c}_v"), "inner").drop(f"__{c}_v")
     return out
 
 
