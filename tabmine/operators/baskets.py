@@ -50,7 +50,7 @@ def ordered_item_lists(lines: DataFrame, catalog: DataFrame, basket: str = "orde
 
 
 def mine_itemsets(baskets: DataFrame, min_support: float, items: str = "items",
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None, n_baskets: int | None = None) -> DataFrame:
     """All frequent itemsets as ``(items sorted ascending, freq)``.
 
     Uses Spark's parallel FP-Growth: frequent single items are counted with a
@@ -58,7 +58,8 @@ def mine_itemsets(baskets: DataFrame, min_support: float, items: str = "items",
     transactions that are grouped per item partition, so no basket and no hot
     item is ever gathered into one task.  Baskets must hold distinct items.
     """
-    if min_support * basket_count(baskets, items) <= 1:
+    n = basket_count(baskets, items) if n_baskets is None else n_baskets
+    if min_support * n <= 1:
         # Every subset of every basket is frequent; refuse output that cannot be enumerated.
         total = baskets.agg(F.sum(F.pow(F.lit(2.0), F.size(items)) - 1)).first()[0] or 0
         if total > MAX_ENUMERATED_ITEMSETS:

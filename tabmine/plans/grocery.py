@@ -66,7 +66,7 @@ def basket_analysis(spark: SparkSession, data_dir: str, tables: tuple[str, ...]
     unmatched = lines.join(products.select("product_id"), "product_id", "left_anti")
     baskets = materialize(spark, B.build_baskets(lines, products), "baskets")
     n = B.basket_count(baskets)
-    itemsets = materialize(spark, B.mine_itemsets(baskets, min_support), "itemsets")
+    itemsets = materialize(spark, B.mine_itemsets(baskets, min_support, n_baskets=n), "itemsets")
     rules = materialize(spark, B.single_consequent_rules(itemsets, n, min_confidence), "rules")
     return BasketAnalysis(baskets, itemsets, rules, n, unmatched, min_support, min_confidence)
 
@@ -129,7 +129,7 @@ def apriori_lift_rules(spark: SparkSession, data_dir: str, min_support: float =
     lines = load_lines(spark, data_dir, RECENT_LINES)
     baskets = materialize(spark, B.build_baskets(lines, load_table(spark, data_dir, "products")), "recent_baskets")
     n = B.basket_count(baskets)
-    itemsets = materialize(spark, B.mine_itemsets(baskets, min_support), "recent_itemsets")
+    itemsets = materialize(spark, B.mine_itemsets(baskets, min_support, n_baskets=n), "recent_itemsets")
     return B.multi_item_rules(itemsets, n, min_confidence, min_lift, min_size)
 
 
@@ -259,7 +259,7 @@ def text_basket_mining(spark: SparkSession, path: str, min_support: float = 0.2,
         F.monotonically_increasing_id().alias("line"), F.array_sort(F.array_distinct(tokens)).alias("items")),
         "text_baskets")
     n = B.basket_count(baskets)
-    itemsets = materialize(spark, B.mine_itemsets(baskets, min_support), "text_itemsets")
+    itemsets = materialize(spark, B.mine_itemsets(baskets, min_support, n_baskets=n), "text_itemsets")
     rules = B.single_consequent_rules(itemsets, n, min_confidence)
     return TextBasketMining(itemsets, rules, B.complete_baskets(rules, baskets, basket="line"))
 
