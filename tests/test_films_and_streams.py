@@ -84,7 +84,7 @@ def test_unseen_top10_laws(spark, sf001):
     for u, rs in by_user.items():
         rs.sort(key=lambda r: r.rank)
         assert [r.rank for r in rs] == list(range(1, len(rs) + 1))
-        assert all(a.score >= b.score for a, b in zip(rs, rs[1:]))
+        assert all(a.score > b.score or (a.score == b.score and a.movie_id < b.movie_id) for a, b in zip(rs, rs[1:]))
     rm = films._default_model(spark, sf001)
     n_items = rm.model.itemFactors.count()
     seen = rated.distinct().join(rm.films, "movie_id").groupBy("user_id").count()
