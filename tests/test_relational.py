@@ -119,3 +119,12 @@ def test_text_lines_round_trip(spark, sf0001, scratch):
 def test_from_rows_nested(spark):
     df = files.from_rows(spark, [(1, ("a", "b"), [1, 2])], "k long, s struct<x:string, y:string>, a array<int>")
     assert df.first().s.y == "b" and df.first().a == [1, 2]
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
+    from tabmine.__main__ import main, resolve
+
+    assert resolve("vehicles.vehicle_full_names").__name__ == "vehicle_full_names"
+    assert main(["vehicles.vehicle_full_names", sf0001, "--show", "3", "--write", f"{scratch}/names"]) == 0
+    assert "full_name" in capsys.readouterr().out
+    assert spark.read.parquet(f"{scratch}/names").count() == spark.read.parquet(f"{sf0001}/vehicles.parquet").count()
