@@ -13,9 +13,8 @@ from tabmine.sources import keyed
 from tabmine.sources.records import decode_json, decode_records, split_valid
 from tabmine.sources.tables import load_table, table_path
 from tabmine.session import work_path
+from tabmine.streaming.mentions import POST_FIELDS
 
-# The keys every post must carry and their JSON kinds.
-POST_FIELDS = {"id": "integer", "user": "string", "text": "string", "place": "string", "country": "string"}
 COUNTRY = "Indonesia"
 
 
