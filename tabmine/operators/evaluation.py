@@ -37,6 +37,7 @@ def adjusted_r2_value(r2: float, n: int, p: int) -> float | None:
 
 
 def adjusted_r_squared(df: DataFrame, label: str, prediction: str, p: int) -> float | None:
+    """R² adjusted for ``p`` features on the given rows."""
     r2 = r_squared(df, label, prediction)
     n = df.where(F.col(label).isNotNull()).count()
     return None if r2 is None else adjusted_r2_value(r2, n, p)
@@ -59,6 +60,7 @@ def prediction_slices(df: DataFrame, label: str, prediction: str, actual=None, p
 
 
 def misclassified(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """Rows whose prediction differs from the label."""
     return df.where(F.col(label) != F.col(prediction))
 
 

@@ -21,6 +21,7 @@ def assembler(cols: Sequence[str], out: str = "features", invalid: str = "error"
 
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features",
                       invalid: str = "error") -> DataFrame:
+    """Add a vector column packing ``cols`` in order."""
     return assembler(cols, out, invalid).transform(df)
 
 
@@ -46,6 +47,7 @@ def category_indexer(col: str = "features", out: str = "indexed", max_categories
 
 
 def index_categoricals(df: DataFrame, col: str = "features", max_categories: int = 20):
+    """Fit a category index of the low-cardinality slots of a vector column."""
     return category_indexer(col, max_categories=max_categories).fit(df)
 
 

@@ -109,6 +109,7 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 8, seed: int = 1
 
 
 def cluster_centers(model: PipelineModel) -> list[list[float]]:
+    """The fitted centres as lists of floats, in cluster order."""
     return [list(map(float, c)) for c in model.stages[-1].clusterCenters()]
 
 

@@ -47,6 +47,7 @@ def mention_totals(df: DataFrame, col: str, where: Column | None = None) -> Data
 
 
 def mention_counts(df: DataFrame, col: str, where: Column | None = None) -> DataFrame:
+    """Occurrences per distinct mention text."""
     return extract_mentions(df, col, where).groupBy("mention").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
@@ -57,4 +58,5 @@ def top_mentions(df: DataFrame, col: str, k: int = 10, where: Column | None = No
 
 
 def posts_per_author(df: DataFrame, author: str = "user") -> DataFrame:
+    """Rows per author value; null is a group of its own."""
     return df.groupBy(author).agg(F.count(F.lit(1)).alias("posts"))

@@ -80,6 +80,7 @@ def film_held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_rating_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out RMSE of the rank-10 factor model, with the training and scored row counts."""
     rm = rating_model(spark, data_dir)
     scored = film_held_out_predictions(spark, data_dir)
     error = V.rmse(scored, "rating", "prediction")
@@ -158,12 +159,14 @@ def film_lookup(spark: SparkSession, data_dir: str, movie_ids: list[int] | None
 
 
 def films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct films per genre after splitting the pipe-separated genre lists."""
     films = load_table(spark, data_dir, "films")
     genres = films.select("movie_id", F.explode(split_literal("genres", "|")).alias("genre"))
     return genres.groupBy("genre").agg(F.countDistinct("movie_id").alias("films"))
 
 
 def films_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows of films that have at least one rating row (a semi-join, never multiplying rows)."""
     films = load_table(spark, data_dir, "films")
     rated = load_table(spark, data_dir, "film_ratings").select("movie_id")
     return rows_for_keys(films, rated, "movie_id")

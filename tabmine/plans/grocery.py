@@ -73,6 +73,7 @@ def basket_analysis(spark: SparkSession, data_dir: str, tables: tuple[str, ...]
 
 def shared_analysis(spark: SparkSession, data_dir: str, tables: tuple[str, ...],
                     min_support: float, min_confidence: float) -> BasketAnalysis:
+    """The stored mining run for these tables and thresholds, computed once per session."""
     key = ("baskets", data_dir, tables, min_support, min_confidence)
     return shared(spark, key, lambda: basket_analysis(spark, data_dir, tables, min_support, min_confidence))
 

@@ -66,6 +66,7 @@ def typed_sales_tables(spark: SparkSession, data_dir: str) -> TypedSales:
 
 
 def typed_house_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per raw sale; unparseable cells are null (their rows are quarantined)."""
     return typed_sales_tables(spark, data_dir).typed
 
 
@@ -87,6 +88,7 @@ def house_size_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str, table: str = "house_sales") -> DataFrame:
+    """Each column of ``table`` with its short type name, the row count and its non-null count."""
     return profile_table(load_table(spark, data_dir, table))
 
 

@@ -22,6 +22,7 @@ def fit_charges(holders: DataFrame) -> PipelineModel:
 
 
 def charges_summary(model: PipelineModel) -> list[tuple[str, float]]:
+    """Intercept, one coefficient per feature, R² and the row count of a fitted charges model."""
     s = M.regression_summary(model)
     return [("intercept", s["intercept"]), *zip(FEATURES, s["coefficients"]), ("r2", s["r2"]), ("n", float(s["n"]))]
 

@@ -43,11 +43,13 @@ def skipped_readings(spark: SparkSession, data_dir: str) -> int:
 
 
 def sensor_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of the five sensor measures."""
     rows, _ = complete_readings(spark, data_dir)
     return C.pearson_matrix(rows.select(*SENSORS), SENSORS)
 
 
 def sensor_rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman correlation (Pearson over average ranks) of every ordered pair of sensor measures."""
     rows, _ = complete_readings(spark, data_dir)
     return C.spearman_matrix(rows.select(*SENSORS), SENSORS)
 
@@ -73,6 +75,7 @@ def _split(spark: SparkSession, data_dir: str, seed: int) -> OccupancyModels:
 
 
 def occupancy_tree(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> OccupancyModels:
+    """The split and the fitted depth-5 Gini tree, fitted once per session."""
     run = _split(spark, data_dir, seed)
     if run.tree is None:
         run.tree = M.fit_tree(run.train, SENSORS, LABEL, max_depth=5, max_bins=32, seed=seed)
@@ -80,6 +83,7 @@ def occupancy_tree(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -
 
 
 def occupancy_logistic(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> OccupancyModels:
+    """The split and the fitted unpenalised logistic model, fitted once per session."""
     run = _split(spark, data_dir, seed)
     if run.logistic is None:
         run.logistic = M.fit_logistic(run.train, SENSORS, LABEL, max_iter=10)
@@ -87,6 +91,7 @@ def occupancy_logistic(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEE
 
 
 def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out readings with their label and the tree's 0/1 prediction."""
     run = occupancy_tree(spark, data_dir)
     return M.score(run.tree, run.test).select("reading_id", LABEL, F.col("prediction").cast("int").alias("prediction"))
 
@@ -121,6 +126,7 @@ def occupancy_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_report(spark: SparkSession, data_dir: str) -> dict:
+    """Coefficients, intercept and the two prediction slices of the logistic job."""
     run = occupancy_logistic(spark, data_dir)
     lr = run.logistic.stages[-1]
     scored = occupancy_logistic_job(spark, data_dir)

@@ -51,21 +51,25 @@ def pickup_model(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 1)
 
 
 def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted centres, one row per cluster."""
     pc = pickup_model(spark, data_dir)
     centres = [(i, c[0], c[1]) for i, c in enumerate(M.cluster_centers(pc.model))]
     return spark.createDataFrame(centres, "cluster int, lat double, lon double")
 
 
 def assigned_test_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out pickups with their nearest centre in ``cluster``."""
     pc = pickup_model(spark, data_dir)
     return M.score(pc.model, pc.test).withColumn("cluster", F.col("prediction").cast("int"))
 
 
 def pickup_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out pickups per nearest centre."""
     return assigned_test_points(spark, data_dir).groupBy("cluster").agg(F.count(F.lit(1)).alias("pickups"))
 
 
 def pickup_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette of the held-out pickups under squared Euclidean distance."""
     value = V.silhouette(assigned_test_points(spark, data_dir), "features", "cluster")
     return spark.createDataFrame([(value,)], "silhouette double")
 
@@ -79,6 +83,7 @@ def assign_points(spark: SparkSession, data_dir: str, points: DataFrame) -> Data
 
 
 def pickup_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, non-null bases and rows with both coordinates, in one pass."""
     raw = load_table(spark, data_dir, "pickups")
     return raw.agg(
         F.count(F.lit(1)).alias("rows"),

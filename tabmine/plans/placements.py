@@ -80,6 +80,7 @@ def placement_report(spark: SparkSession, data_dir: str) -> dict:
 
 
 def placement_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square independence test of each categorical attribute against placement status."""
     raw = load_table(spark, data_dir, "placements")
     return C.chi_square(raw, CATEGORICAL_ATTRIBUTES, LABEL)
 
@@ -103,14 +104,17 @@ def placement_feature_categories(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def placement_counts_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per gender value as stored; null is a group of its own."""
     return count_by(load_table(spark, data_dir, "placements"), ["gender"])
 
 
 def frequent_values_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values filling at least 40% of each chosen column, with their exact share."""
     return C.frequent_values(load_table(spark, data_dir, "placements"), FREQUENT_VALUE_COLUMNS, 0.4)
 
 
 def frequent_values_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate values filling 40% of each chosen column, from a one-pass sketch (no misses, maybe extras)."""
     return C.frequent_values_sketch(load_table(spark, data_dir, "placements"), FREQUENT_VALUE_COLUMNS, 0.4)
 
 

@@ -43,6 +43,7 @@ def decoded_posts(spark: SparkSession, data_dir: str) -> DecodedPosts:
 
 
 def post_records_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed posts of every line that decodes; the rest go to the quarantine."""
     return decoded_posts(spark, data_dir).valid
 
 
@@ -56,18 +57,22 @@ def indonesia_mention_totals(spark: SparkSession, data_dir: str, country: str =
 
 
 def indonesia_top_mentions(spark: SparkSession, data_dir: str, country: str = COUNTRY, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent mention texts in posts from ``country``."""
     return T.top_mentions(post_records_decode(spark, data_dir), "text", k, _from_country(country))
 
 
 def posts_per_author(spark: SparkSession, data_dir: str, author: str = "user") -> DataFrame:
+    """Decoded posts per author value; null is a group of its own."""
     return T.posts_per_author(post_records_decode(spark, data_dir), author)
 
 
 def post_word_counts(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
+    """Case-sensitive counts of single-space pieces of the post texts, kept at ``min_count`` or more."""
     return T.word_counts(post_records_decode(spark, data_dir), "text", min_count)
 
 
 def post_word_counts_folded(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
+    """Counts of lower-cased white-space tokens of the post texts, kept at ``min_count`` or more."""
     return T.folded_word_counts(post_records_decode(spark, data_dir), "text", min_count)
 
 
@@ -82,6 +87,7 @@ def posts_containing(spark: SparkSession, posts: DataFrame, text: str) -> DataFr
 
 
 def posts_containing_text(spark: SparkSession, data_dir: str, text: str = "ka") -> DataFrame:
+    """Decoded posts whose text contains ``text``, with the match count on every row."""
     return posts_containing(spark, post_records_decode(spark, data_dir), text)
 
 
