@@ -181,27 +181,34 @@ def top_rules(rules: DataFrame, k: int, columns: list[str] | None = None) -> Dat
 
 
 def complete_baskets(rules: DataFrame, baskets: DataFrame, basket: str = "order_id",
-                     items: str = "items", broadcast_rule_rows: int = 200_000) -> DataFrame:
+                     items: str = "items", broadcast_rule_rows: int = 200_000,
+                     item_freq: DataFrame | None = None) -> DataFrame:
     """For every basket, the consequents of all rules whose antecedent it holds, minus its items.
 
-    Rules are matched by a join instead of being collected into the driver:
-    antecedent items are exploded and joined to basket items, and a rule fires
-    for a basket when all of its antecedent items matched.  The exploded rule
-    side is broadcast only when its row count is under ``broadcast_rule_rows``;
-    above that the join shuffles both sides and adaptive execution splits skewed
-    items.  Baskets that fire no rule get an empty array.
+    Rules are matched by a join instead of being collected into the driver.
+    Each rule is keyed on the rarest item of its antecedent (by ``item_freq``,
+    ``(item, freq)``; counted from ``baskets`` when not given), so a basket
+    meets a rule only through that item and an item held by half of all
+    baskets keys only the rules made of such items.  The candidate is then
+    confirmed by checking the whole antecedent against the basket's items in
+    place.  The rule side is broadcast only when its row count is under
+    ``broadcast_rule_rows``; above that the join shuffles both sides and
+    adaptive execution splits skewed items.  Baskets that fire no rule get an
+    empty array.
     """
-    rule_items = rules.select(
-        "antecedent", "consequent", F.size("antecedent").alias("n_ante"),
-        F.explode("antecedent").alias("item"))
-    if rule_items.count() <= broadcast_rule_rows:
-        rule_items = F.broadcast(rule_items)
-    held = baskets.select(basket, F.explode(items).alias("item"))
+    if item_freq is None:
+        item_freq = baskets.select(F.explode(items).alias("item")).groupBy("item").agg(
+            F.count(F.lit(1)).alias("freq"))
+    entries = rules.select("antecedent", "consequent", F.explode("antecedent").alias("item"))
+    weighted = entries.join(item_freq.select("item", "freq"), "item", "left")
+    keyed = weighted.groupBy("antecedent", "consequent").agg(
+        F.min_by("item", F.struct(F.coalesce("freq", F.lit(0)), F.col("item"))).alias("key_item"))
+    if keyed.count() <= broadcast_rule_rows:
+        keyed = F.broadcast(keyed)
+    held = baskets.select(basket, items, F.explode(items).alias("key_item"))
     fired = (
-        held.join(rule_items, "item")
-        .groupBy(basket, "antecedent", "consequent", "n_ante")
-        .agg(F.count(F.lit(1)).alias("matched"))
-        .where(F.col("matched") == F.col("n_ante"))
+        held.join(keyed, "key_item")
+        .where(F.forall("antecedent", lambda x: F.array_contains(F.col(items), x)))
         .groupBy(basket)
         .agg(F.collect_set("consequent").alias("fired"))
     )

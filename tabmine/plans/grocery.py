@@ -121,7 +121,8 @@ def basket_completion(spark: SparkSession, data_dir: str, min_support: float = 0
     run = shared_analysis(spark, data_dir, ALL_LINES, min_support, min_confidence)
     recent = materialize(spark, B.build_baskets(load_lines(spark, data_dir, RECENT_LINES),
                                                 load_table(spark, data_dir, "products")), "recent_baskets")
-    return B.complete_baskets(run.rules, recent)
+    singles = run.itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    return B.complete_baskets(run.rules, recent, item_freq=singles)
 
 
 def apriori_lift_rules(spark: SparkSession, data_dir: str, min_support: float = 0.1,
