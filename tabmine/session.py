@@ -37,9 +37,14 @@ def _checkpoint_root(spark: SparkSession) -> str:
     task runs in this process, an unset value is replaced by a fresh folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        # The session names the folder but the context has not adopted it yet.
+        sc.setCheckpointDir(named)
+        return (sc.getCheckpointDir() or named).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")

@@ -128,3 +128,11 @@ def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
     assert main(["vehicles.vehicle_full_names", sf0001, "--show", "3", "--write", f"{scratch}/names"]) == 0
     assert "full_name" in capsys.readouterr().out
     assert spark.read.parquet(f"{scratch}/names").count() == spark.read.parquet(f"{sf0001}/vehicles.parquet").count()
+
+
+def test_work_paths_are_fresh_and_under_the_checkpoint_folder(spark):
+    from tabmine.session import ensure_checkpoint_dir, work_path
+
+    root = ensure_checkpoint_dir(spark)
+    a, b = work_path(spark, "job"), work_path(spark, "job")
+    assert a != b and a.startswith(root) and b.startswith(root)
