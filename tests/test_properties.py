@@ -61,3 +61,34 @@ def test_split_depends_only_on_key_and_seed(spark, keys, seed):
     b = {r.k for r in E.split_rows(df.repartition(3).select("other", "k"), 0.5, seed, key=["k"])
          .where("is_train").collect()}
     assert a == b
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from(["yes", "no"])),
+                     min_size=4, max_size=40))
+def test_chi_square_matches_contingency_formula(spark, rows):
+    df = spark.createDataFrame(rows, "f string, label string")
+    got = C.chi_square(df, ["f"], "label").collect()
+    kept = [(f, y) for f, y in rows if f is not None]
+    if not kept:
+        assert got == [] or got[0].dof <= 0
+        return
+    table = pd.crosstab(pd.Series([f for f, _ in kept]), pd.Series([y for _, y in kept])).to_numpy(dtype=float)
+    expected = table.sum(1, keepdims=True) * table.sum(0, keepdims=True) / table.sum()
+    stat = float(((table - expected) ** 2 / expected).sum())
+    assert got[0].statistic == pytest.approx(stat, rel=1e-9, abs=1e-9)
+    assert got[0].dof == (table.shape[0] - 1) * (table.shape[1] - 1)
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.floats(-50, 50, allow_nan=False), st.floats(-50, 50, allow_nan=False)),
+                      min_size=0, max_size=30))
+def test_pearson_matches_pandas_or_is_null(spark, pairs):
+    df = spark.createDataFrame(pairs, "x double, y double")
+    got = C.pearson(df, "x", "y").first()
+    frame = pd.DataFrame(pairs, columns=["x", "y"])
+    if len(frame) < 2 or frame["x"].std() == 0 or frame["y"].std() == 0:
+        assert got["corr"] is None
+    else:
+        assert got["corr"] == pytest.approx(frame["x"].corr(frame["y"]), rel=1e-6, abs=1e-9)
+    assert got["n"] == len(frame)
