@@ -12,6 +12,7 @@ from tests.oracle import assert_same
 
 @pytest.fixture()
 def people(spark):
+    # Made-up people.
     return spark.createDataFrame(
         [(1, "Ann", "Lee", "12.5", 30), (2, "Bo", None, "7", 41), (3, "Cy", "Ng", "x", None), (4, "Di", "Lee", "", 30)],
         "id long, first string, last string, amt string, age int")

@@ -41,6 +41,7 @@ def test_strict_number_parsing(spark):
 
 
 def test_dates_flags_and_names(spark):
+    # Made-up sale dates, flags and names.
     df = spark.createDataFrame([("20140502T000000", "1", "Ann", "Lee"), ("2014130", " 0 ", None, "X"),
                                 ("20141340T000000", "2", "B", "")],
                                "d string, w string, a string, b string")
