@@ -10,13 +10,17 @@ from tabmine.session import work_path
 from tabmine.streaming.topics import ingest_numbers, read_collection
 
 
-def ingest_topic_folder(spark: SparkSession, folder: str, work: str, glob: str | None = None) -> DataFrame:
+def ingest_topic_folder(spark: SparkSession, folder: str, work: str, glob: str | None = None,
+                        max_files_per_batch: int | None = None) -> DataFrame:
     """Ingest every message file of ``folder`` on the checkpoint under ``work``; return the sink.
 
     Calling it again with the same ``work`` resumes: only files that arrived
-    since the last run are read.
+    since the last run are read.  ``max_files_per_batch`` cuts a large backlog
+    into several micro-batches, each committed on its own.
     """
     options = {"pathGlobFilter": glob} if glob else {}
+    if max_files_per_batch:
+        options["maxFilesPerTrigger"] = str(max_files_per_batch)
     ingest_numbers(spark, "parquet", options, f"{work}/sink", f"{work}/quarantine", f"{work}/checkpoint",
                    path=folder)
     return read_collection(spark, f"{work}/sink")

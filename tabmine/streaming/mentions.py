@@ -20,9 +20,18 @@ from tabmine.sources.records import decode_json
 POST_FIELDS = {"id": "integer", "user": "string", "text": "string", "place": "string", "country": "string"}
 
 
-def run_mention_counts(spark: SparkSession, folder: str, work: str, country: str = "Indonesia") -> None:
-    """Process every post-line file in ``folder`` that the checkpoint under ``work`` has not seen."""
-    lines = spark.readStream.schema("value STRING").text(folder)
+def run_mention_counts(spark: SparkSession, folder: str, work: str, country: str = "Indonesia",
+                       max_files_per_batch: int | None = None) -> None:
+    """Process every post-line file in ``folder`` that the checkpoint under ``work`` has not seen.
+
+    ``max_files_per_batch`` splits a large backlog into several micro-batches
+    (all of them still run before the call returns), so no batch outgrows
+    the executors.
+    """
+    reader = spark.readStream.schema("value STRING")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    lines = reader.text(folder)
     decoded = decode_json(lines, "value", POST_FIELDS)
     valid = decoded.where(F.col("reject_reason").isNull() & (F.col("country") == F.lit(country)))
     counts = (valid.select(F.explode(mentions_in("text")).alias("mention"))

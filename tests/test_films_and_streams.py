@@ -245,3 +245,15 @@ def test_running_mention_counts_survive_restarts(spark, sf001, scratch):
     assert got == want
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
     assert quarantined == posts.decoded_posts(spark, sf001).rejected.count()
+
+
+def test_backlog_split_into_batches_gives_same_sink(spark, odd_dir, scratch):
+    src = f"{scratch}/topic"
+    msgs = spark.read.parquet(f"{odd_dir}/messages.parquet")
+    for part in msgs.randomSplit([0.25, 0.25, 0.25, 0.25], seed=2):
+        part.write.mode("append").parquet(src)
+    sink = numbers.ingest_topic_folder(spark, src, f"{scratch}/work", max_files_per_batch=1)
+    cols = ["topic", "partition", "offset", "timestamp", "number"]
+    assert sorted(tuple(r) for r in sink.select(*cols).collect()) == _batch_valid_messages(spark, src)
+    commits = [f for f in os.listdir(f"{scratch}/work/checkpoint/valid/commits") if not f.startswith(".")]
+    assert len(commits) > 1
