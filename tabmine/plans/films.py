@@ -12,7 +12,7 @@ from tabmine.operators import evaluation as V
 from tabmine.operators import features as E
 from tabmine.operators import recommend as R
 from tabmine.operators.relational import rows_for_keys
-from tabmine.plans.store import materialize, shared
+from tabmine.plans.store import materialize, save_model, shared
 from tabmine.session import work_path
 from tabmine.sources import keyed
 from tabmine.sources.tables import load_table
@@ -36,6 +36,7 @@ class RatingModel:
     films: DataFrame
     train: DataFrame
     test: DataFrame
+    saved_at: str = ""
 
 
 def _id_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +69,7 @@ def rating_model(spark: SparkSession, data_dir: str, rank: int = 10, max_iter: i
         train, test = _split_sides(spark, data_dir)
         # ALS partitions the ratings into its own user and item blocks, so no repartition is needed.
         model = R.fit_als(train, "user", "item", "rating", rank, max_iter, reg, seed)
-        return RatingModel(model, users, films, train, test)
+        return RatingModel(model, users, films, train, test, save_model(spark, model, "rating_model"))
     return shared(spark, ("rating_model", data_dir, rank, max_iter, reg, seed), build)
 
 

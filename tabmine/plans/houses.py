@@ -13,7 +13,7 @@ from tabmine.operators import features as E
 from tabmine.operators import models as M
 from tabmine.operators import stats as C
 from tabmine.operators.relational import label_by_rules, profile_table, ranked_average
-from tabmine.plans.store import materialize, shared
+from tabmine.plans.store import materialize, save_model, shared
 from tabmine.sources.tables import load_table
 
 # How each raw text column of a sale is typed.
@@ -125,6 +125,7 @@ class PriceModel:
     model: object
     train: DataFrame
     test: DataFrame
+    saved_at: str = ""
 
 
 SPLIT_SEED = 42
@@ -138,7 +139,7 @@ def price_model(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> P
         train = materialize(spark, marked.where("is_train").drop("is_train"), "price_train")
         test = materialize(spark, marked.where(~F.col("is_train")).drop("is_train"), "price_test")
         model = M.fit_elastic_net(train, PRICE_FEATURES, "price", reg=0.3, l1_ratio=0.8, max_iter=10)
-        return PriceModel(model, train, test)
+        return PriceModel(model, train, test, save_model(spark, model, "price_model"))
     return shared(spark, ("price_model", data_dir, seed), build)
 
 

@@ -11,7 +11,7 @@ from tabmine.operators import evaluation as V
 from tabmine.operators import features as E
 from tabmine.operators import models as M
 from tabmine.operators.relational import rename_all
-from tabmine.plans.store import materialize, shared
+from tabmine.plans.store import materialize, save_model, shared
 from tabmine.sources.tables import load_table
 
 COORDS = ["lat", "lon"]
@@ -33,6 +33,7 @@ class PickupClusters:
     model: object
     train: DataFrame
     test: DataFrame
+    saved_at: str = ""
 
 
 def pickup_model(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 1) -> PickupClusters:
@@ -46,7 +47,7 @@ def pickup_model(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 1)
         # once over every core is cheaper than 20 passes over few large files.
         parts = max(spark.sparkContext.defaultParallelism, 1)
         model = M.fit_kmeans(train.repartition(parts), COORDS, k=k, seed=seed, max_iter=20, tol=1e-4)
-        return PickupClusters(model, train, test)
+        return PickupClusters(model, train, test, save_model(spark, model, "pickup_model"))
     return shared(spark, ("pickup_model", data_dir, k, seed), build)
 
 

@@ -13,7 +13,7 @@ from tabmine.operators import features as E
 from tabmine.operators import models as M
 from tabmine.operators import stats as C
 from tabmine.operators.relational import count_by, encode_categories
-from tabmine.plans.store import materialize, shared
+from tabmine.plans.store import materialize, save_model, shared
 from tabmine.sources.tables import load_table
 
 PERCENTS = ["ssc_p", "hsc_p", "degree_p", "etest_p", "mba_p"]
@@ -49,6 +49,7 @@ class PlacementModel:
     model: object
     train: DataFrame
     test: DataFrame
+    saved_at: str = ""
 
 
 def placement_model(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> PlacementModel:
@@ -58,7 +59,7 @@ def placement_model(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED)
         train = materialize(spark, marked.where("is_train").drop("is_train"), "placement_train")
         test = materialize(spark, marked.where(~F.col("is_train")).drop("is_train"), "placement_test")
         model = M.fit_labelled_tree(train, FEATURES, LABEL, max_categories=MAX_CATEGORIES, seed=seed)
-        return PlacementModel(model, train, test)
+        return PlacementModel(model, train, test, save_model(spark, model, "placement_model"))
     return shared(spark, ("placement_model", data_dir, seed), build)
 
 

@@ -35,3 +35,10 @@ def shared(spark: SparkSession, key: tuple, build: Callable[[], Any]) -> Any:
 def forget_shared() -> None:
     """Drop every shared result, so the next job recomputes from the tables."""
     _shared.clear()
+
+
+def save_model(spark: SparkSession, model, name: str) -> str:
+    """Save a fitted model or pipeline under the checkpoint root so later sessions can load it."""
+    path = f"{work_path(spark, name)}/model"
+    model.write().save(path)
+    return path

@@ -256,3 +256,11 @@ def test_dense_ids_are_a_permutation(spark):
     table = dense_ids(ids, "u", "idx", buckets=7).collect()
     assert sorted(r.idx for r in table) == list(range(3001))
     assert len({r.u for r in table}) == 3001
+
+
+def test_fitted_models_are_saved_for_later_sessions(spark, sf001):
+    from pyspark.ml import PipelineModel
+
+    pm = houses.price_model(spark, sf001)
+    loaded = PipelineModel.load(pm.saved_at)
+    assert list(loaded.stages[-1].coefficients) == pytest.approx(list(pm.model.stages[-1].coefficients))
