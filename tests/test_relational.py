@@ -137,3 +137,10 @@ def test_work_paths_are_fresh_and_under_the_checkpoint_folder(spark):
     root = ensure_checkpoint_dir(spark)
     a, b = work_path(spark, "job"), work_path(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_command_line_rejects_unqualified_job_names():
+    from tabmine.__main__ import resolve
+
+    with pytest.raises(SystemExit):
+        resolve("order_baskets")
