@@ -87,11 +87,10 @@ def fit_labelled_tree(df: DataFrame, features: Sequence[str], label: str, max_ca
 
 def describe_model(model: PipelineModel) -> list[tuple[str, str]]:
     """Printable properties of the final stage as ``(property, value)`` pairs."""
-    m = model.stages[-1] if isinstance(model, PipelineModel) else model
-    for stage in (model.stages[::-1] if isinstance(model, PipelineModel) else [model]):
-        if hasattr(stage, "depth") or hasattr(stage, "coefficients") or hasattr(stage, "clusterCenters"):
-            m = stage
-            break
+    stages = model.stages[::-1] if isinstance(model, PipelineModel) else [model]
+    # The last stage that carries a fitted shape (a tree, weights or centres), else the last stage.
+    m = next((st for st in stages if any(hasattr(st, a) for a in ("depth", "coefficients", "clusterCenters"))),
+             stages[0])
     props: list[tuple[str, str]] = [("model", type(m).__name__)]
     for name in ("depth", "numNodes", "numFeatures", "numClasses", "intercept", "rank"):
         if hasattr(m, name):
