@@ -6,11 +6,11 @@ bin borrows from a bin that a fixed random sequence names (optimal densification
 Bands of bins are bucket keys.
 
 Equal sets are merged before anything is paired.  Within a bucket, documents are
-compared with a few centres only: the one that shares most buckets with others
-(the text that the rest was copied from) and some picked by hash.  So the number of pairs is
-proportional to the rows of the bucket.  Every pair is confirmed on the full sets.
-Buckets that still hold several components get new centres until a round finds
-no further link.
+compared with a few centres only, so the number of pairs is proportional to the rows of
+the bucket.  The first centre is the document that shares most buckets with others: the text
+that the rest was copied from.  Buckets that still hold several components
+get centres picked by hash, which are compared across components, until a round finds no
+further link.  Every pair is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -119,9 +119,9 @@ def _star_pairs(rows: DataFrame, percent: int, turn: int) -> DataFrame:
     ``rows`` are ``bucket, id, n, shared, component``.
     """
     member = F.struct("id", "n", "component")
-    picked = [F.max_by(member, F.xxhash64("id", "bucket", F.lit(turn * _PICKED + i))) for i in range(_PICKED)]
-    popular = [F.max_by(member, F.struct("shared", F.xxhash64("id")))] if turn == 0 else []
-    centres = rows.groupBy("bucket").agg(F.array_distinct(F.array(*popular, *picked)).alias("centres"))
+    ranks = ([F.xxhash64("id", "bucket", F.lit(turn * _PICKED + i)) for i in range(_PICKED)] if turn
+             else [F.struct("shared", F.xxhash64("id"))])
+    centres = rows.groupBy("bucket").agg(F.array_distinct(F.array(*[F.max_by(member, r) for r in ranks])).alias("centres"))
     pairs = rows.join(centres, "bucket").select("id", "n", "component", F.explode("centres").alias("c"))
     size = F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent
     return (pairs.where((F.col("c.component") != F.col("component")) & size)
@@ -160,18 +160,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     rows = materialize(spark, rows.join(shared, "bucket"), "buckets")
     popular = rows.groupBy("id").agg(F.sum("members").alias("shared"))
     rows = rows.select("bucket", "id", "n").join(popular, "id").withColumn("component", F.col("id"))
-    links, labels, turn = None, None, 0
-    while True:
+    links, labels, turn, more = None, None, 0, True
+    while more or turn < 2:
         pairs = materialize(spark, _star_pairs(rows, percent, turn), "pairs")
         found = materialize(spark, _confirmed(pairs, docs, key, text, shingle, percent), "confirmed-pairs")
-        if found.limit(1).count() == 0:
-            break
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        rows = rows.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        several = rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        rows = materialize(spark, rows.join(several.select("bucket"), "bucket", "left_semi"), "open-buckets")
-        turn += 1
+        more, turn = found.limit(1).count() > 0, turn + 1
+        if more:
+            links = found if links is None else links.unionByName(found)
+            labels = components(links)
+            rows = rows.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+            several = rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+            rows = materialize(spark, rows.join(several.select("bucket"), "bucket", "left_semi"), "open-buckets")
     if labels is not None:
         firsts = firsts.join(labels, F.col("first") == F.col("id"), "left").select(
             "same", F.coalesce("component", "first").alias("first"))
