@@ -132,7 +132,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, shingle:
     """The pairs that are similar enough on their full sets."""
     spark = docs.sparkSession
     wanted = materialize(spark, pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "paired-ids")
-    sets = _shingled(docs.join(wanted, key, "left_semi").dropDuplicates([key]), key, text, shingle)
+    sets = _shingled(docs.select(key, text).join(wanted, key, "left_semi"), key, text, shingle)
     sets = materialize(spark, sets, "shingle-sets")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b"))
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     when their sets are similar by at least ``percent``; ``component_id`` is the smallest
     key reachable over links, and ``kept`` marks the document that has it.  Texts without
     words have no shingles and are linked with nothing.  Keys must be unique and not
-    null: rows that repeat a key count as one document each with the same text.
+    null; exact repeats of a whole row are harmless and share their component.
     """
     spark = docs.sparkSession
     sketches = materialize(spark, _sketched(docs, key, text, shingle), "sketches")

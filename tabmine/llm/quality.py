@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabmine.llm.hashed_words import hashed_words
+from tabmine.plans.store import materialize
 from tabmine.sources.tables import load_table
 
 #: Rows of either kind that a fit uses at most.
@@ -134,6 +135,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, key: s
     prior = known.agg(F.avg(label)).first()[0]
     good = known.where(F.col(label) == 1).select(key).distinct().orderBy(ordered, key).limit(rows)
     drawn = docs.select(key).distinct().orderBy(ordered, key).limit(rows)
+    # Written first, so that the planner knows how few ids there are and need not shuffle the texts.
+    good, drawn = (materialize(docs.sparkSession, side.coalesce(1), "fit-ids") for side in (good, drawn))
     return fit_positive_unlabelled(_measured(docs.join(good, key, "left_semi"), text),
                                    _measured(docs.join(drawn, key, "left_semi"), text),
                                    0.5 if prior is None else prior)

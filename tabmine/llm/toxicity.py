@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tabmine.llm.gated_network import Weights, logits, train
 from tabmine.llm.hashed_words import LETTERS_AND_DIGITS, HashedWords, hashed_words, mix
+from tabmine.plans.store import materialize
 from tabmine.sources.tables import load_table
 
 WINDOW = 32
@@ -180,8 +181,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, key:
     order = F.xxhash64(F.col(key), F.lit(17))
     sides = [labels.where(F.col(label) == side).select(key, F.col(label).alias("__toxic")).dropDuplicates([key])
              .orderBy(order, key).limit(n) for side, n in ((1, rows), (0, 2 * rows))]
+    chosen = materialize(docs.sparkSession, sides[0].unionByName(sides[1]).coalesce(1), "fit-ids")  # its size is then known
     sample = (docs.where(F.octet_length(text) <= FIT_BYTES).select(key, F.col(text).alias("__text"))
-              .join(sides[0].unionByName(sides[1]), key).select("__text", "__toxic", key).toPandas().sort_values([key, "__text"]))
+              .join(chosen, key).select("__text", "__toxic", key).toPandas().sort_values([key, "__text"]))
     return fit_texts(sample["__text"].tolist(), [bool(t) for t in sample["__toxic"]])
 
 
