@@ -9,14 +9,13 @@ throughout: with ``N`` baskets (empty ones included, null ones not), an itemset
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Beyond this many items an itemset would expand into more than ~10^6 rules.
-MAX_RULE_ITEMSET_SIZE = 20
-# Largest itemset table that mining is allowed to enumerate when every subset is frequent.
-MAX_ENUMERATED_ITEMSETS = 10**8
+from tabmine.plans.store import materialize
 
 
 def build_baskets(lines: DataFrame, catalog: DataFrame, basket: str = "order_id",
@@ -50,7 +49,7 @@ def ordered_item_lists(lines: DataFrame, catalog: DataFrame, basket: str = "orde
 
 
 def mine_itemsets(baskets: DataFrame, min_support: float, items: str = "items",
-                  num_partitions: int | None = None, n_baskets: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None) -> DataFrame:
     """All frequent itemsets as ``(items sorted ascending, freq)``.
 
     Uses Spark's parallel FP-Growth: frequent single items are counted with a
@@ -58,14 +57,6 @@ def mine_itemsets(baskets: DataFrame, min_support: float, items: str = "items",
     transactions that are grouped per item partition, so no basket and no hot
     item is ever gathered into one task.  Baskets must hold distinct items.
     """
-    n = basket_count(baskets, items) if n_baskets is None else n_baskets
-    if min_support * n <= 1:
-        # Every subset of every basket is frequent; refuse output that cannot be enumerated.
-        total = baskets.agg(F.sum(F.pow(F.lit(2.0), F.size(items)) - 1)).first()[0] or 0
-        if total > MAX_ENUMERATED_ITEMSETS:
-            raise ValueError(
-                f"support {min_support} keeps every subset of every basket (up to {total:.3g} itemsets); "
-                "raise the support")
     if not num_partitions:
         # Spread the conditional FP-trees over the shuffle width, not the
         # (possibly tiny) number of input files.
@@ -112,49 +103,42 @@ def single_consequent_rules(itemsets: DataFrame, n_baskets: int, min_confidence:
     )
 
 
-def _subset_masks(size: Column) -> Column:
-    # Bit masks 1 .. 2^size - 2: every non-empty proper subset of a set of `size` items.
-    return F.sequence(F.lit(1), (F.pow(F.lit(2), size) - 2).cast("int"))
-
-
 def multi_item_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float,
-                     min_lift: float, min_size: int = 2,
-                     max_size: int = MAX_RULE_ITEMSET_SIZE) -> DataFrame:
+                     min_lift: float, min_size: int = 2) -> DataFrame:
     """Rules ``A -> C`` where both sides may hold several items (Agrawal and Srikant).
 
-    Each frequent itemset of at least ``min_size`` items is split into every
-    non-empty antecedent and its complement; thresholds are inclusive.  An
-    itemset larger than ``max_size`` raises instead of silently dropping rules.
+    Consequents of an itemset grow one item at a time.  Moving an item from the
+    antecedent to the consequent never raises the confidence, so a consequent is tried
+    only as an extension of one that met the threshold, and an itemset costs as
+    many candidates as it has confident rules, not all its subsets.  Thresholds are inclusive.
     """
-    sets = itemsets.select("items", "freq")
-    widest = sets.agg(F.max(F.size("items"))).first()[0] or 0
-    if widest > max_size:
-        raise ValueError(f"an itemset holds {widest} items; rule expansion is limited to {max_size}")
-    whole = sets.where(F.size("items") >= max(min_size, 2))
-    split = (
-        whole.select(F.col("items").alias("whole"), F.col("freq").alias("freq_whole"),
-                     F.explode(_subset_masks(F.size("items"))).alias("mask"))
-        .select(
-            "whole", "freq_whole",
-            F.expr("filter(whole, (x, i) -> (mask >> i) & 1 = 1)").alias("antecedent"),
-            F.expr("filter(whole, (x, i) -> (mask >> i) & 1 = 0)").alias("consequent"),
-        )
-    )
+    sets = materialize(itemsets.sparkSession, itemsets.select("items", "freq"), "rule-itemsets")
     ante = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_ante"))
+    confidence = F.col("freq_whole") / F.col("freq_ante")
+
+    def confident(candidates: DataFrame) -> DataFrame:
+        split = candidates.withColumn("antecedent", F.array_except("whole", "consequent"))
+        return materialize(itemsets.sparkSession, split.join(ante, "antecedent").where(
+            confidence >= F.lit(min_confidence)), "rule-candidates")
+
+    whole = sets.where(F.size("items") >= max(min_size, 2)).select(
+        F.col("items").alias("whole"), F.col("freq").alias("freq_whole"))
+    level = confident(whole.withColumn("consequent", F.explode(F.transform("whole", lambda x: F.array(x)))))
+    levels = [level]
+    while level.limit(1).count():
+        # Each larger consequent is reached once, by adding an item behind its last one.
+        more = F.filter("antecedent", lambda x: x > F.element_at("consequent", -1))
+        longer = level.where(F.size("antecedent") > 1).select(
+            "whole", "freq_whole", "consequent", F.explode(more).alias("item"))
+        level = confident(longer.select("whole", "freq_whole", F.array_append("consequent", F.col("item")).alias("consequent")))
+        levels.append(level)
     cons = sets.select(F.col("items").alias("consequent"), F.col("freq").alias("freq_cons"))
+    rules = reduce(DataFrame.unionByName, levels).join(cons, "consequent")
     n = F.lit(float(n_baskets))
-    rules = split.join(ante, "antecedent").join(cons, "consequent")
-    confidence = F.col("freq_whole") / F.col("freq_ante")
     lift = confidence / (F.col("freq_cons") / n)
-    return (
-        rules.select(
-            "antecedent", "consequent",
-            (F.col("freq_whole") / n).alias("support"),
-            confidence.alias("confidence"),
-            lift.alias("lift"),
-        )
-        .where((F.col("confidence") >= F.lit(min_confidence)) & (F.col("lift") >= F.lit(min_lift)))
-    )
+    return (rules.select("antecedent", "consequent", (F.col("freq_whole") / n).alias("support"),
+                         confidence.alias("confidence"), lift.alias("lift"))
+            .where(F.col("lift") >= F.lit(min_lift)))
 
 
 def top_itemsets(itemsets: DataFrame, k: int, min_size: int = 1, freq_name: str = "freq") -> DataFrame:
@@ -181,7 +165,7 @@ def top_rules(rules: DataFrame, k: int, columns: list[str] | None = None) -> Dat
 
 
 def complete_baskets(rules: DataFrame, baskets: DataFrame, basket: str = "order_id",
-                     items: str = "items", broadcast_rule_rows: int = 200_000,
+                     items: str = "items",
                      item_freq: DataFrame | None = None) -> DataFrame:
     """For every basket, the consequents of all rules whose antecedent it holds, minus its items.
 
@@ -191,9 +175,7 @@ def complete_baskets(rules: DataFrame, baskets: DataFrame, basket: str = "order_
     meets a rule only through that item and an item held by half of all
     baskets keys only the rules made of such items.  The candidate is then
     confirmed by checking the whole antecedent against the basket's items in
-    place.  The rule side is broadcast only when its row count is under
-    ``broadcast_rule_rows``; above that the join shuffles both sides and
-    adaptive execution splits skewed items.  Baskets that fire no rule get an
+    place.  The planner chooses the join by the size of the rule side.  Baskets that fire no rule get an
     empty array.
     """
     if item_freq is None:
@@ -203,11 +185,10 @@ def complete_baskets(rules: DataFrame, baskets: DataFrame, basket: str = "order_
     weighted = entries.join(item_freq.select("item", "freq"), "item", "left")
     keyed = weighted.groupBy("antecedent", "consequent").agg(
         F.min_by("item", F.struct(F.coalesce("freq", F.lit(0)), F.col("item"))).alias("key_item"))
-    if keyed.count() <= broadcast_rule_rows:
-        keyed = F.broadcast(keyed)
-    held = baskets.select(basket, items, F.explode(items).alias("key_item"))
+    # Only the ids of baskets that hold a key item are joined; their arrays are attached afterwards.
+    held = baskets.select(basket, F.explode(items).alias("key_item")).join(keyed, "key_item")
     fired = (
-        held.join(keyed, "key_item")
+        held.join(baskets.select(basket, items), basket)
         .where(F.forall("antecedent", lambda x: F.array_contains(F.col(items), x)))
         .groupBy(basket)
         .agg(F.collect_set("consequent").alias("fired"))

@@ -20,7 +20,7 @@ from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabmine.session import ensure_checkpoint_dir
@@ -212,11 +212,11 @@ def chi_square(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Pearson's independence test of each categorical feature against ``label``.
 
     Observed counts come from one aggregation over ``(feature, value, label)``.
-    The statistic uses ``sum((o - e)^2 / e) = sum(o^2 / e) - n`` over the
-    observed cells, which is exact because the expected counts of the full
-    table, empty cells included, add up to ``n``; so the table of empty cells
-    is never built.  Only one row per feature is brought back to evaluate the
-    chi-square tail.
+    The statistic sums ``(o - e)^2 / e`` over the observed cells; an empty cell adds
+    its expected count, and all expected counts add up to ``n``, so the empty
+    ones are never built.  A feature with a single value, or without any, is
+    independent: statistic 0, no degrees of freedom, p-value 1.  Only one row per feature
+    is brought back to evaluate the chi-square tail.
     """
     cells = df.where(F.col(label).isNotNull()).select(
         F.col(label).alias("__y"),
@@ -224,19 +224,29 @@ def chi_square(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
                             for f in features])).alias("kv"),
     ).select("kv.feature", "kv.value", "__y").where(F.col("value").isNotNull())
     observed = cells.groupBy("feature", "value", "__y").agg(F.count(F.lit(1)).alias("o"))
-    by_value = Window.partitionBy("feature", "value")
-    by_label = Window.partitionBy("feature", "__y")
-    margins = observed.withColumn("r", F.sum("o").over(by_value)).withColumn("c", F.sum("o").over(by_label))
-    stats = margins.groupBy("feature").agg(
-        F.sum("o").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("q"),
+    return independence(df.sparkSession, observed, features)
+
+
+def independence(spark: SparkSession, observed: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The test from counted cells: ``feature, value, __y, o``."""
+    def total(*by: str) -> Column:
+        return F.sum(F.col("o").cast("double")).over(Window.partitionBy("feature", *by))
+
+    cells = observed.withColumns({"n": total(), "e": total("value") * total("__y") / total()})
+    stats = cells.groupBy("feature").agg(
+        (F.sum(F.pow(F.col("o") - F.col("e"), 2) / F.col("e"))).alias("seen"),
+        F.first("n").alias("n"), F.sum("e").alias("expected"), F.count(F.lit(1)).alias("cells"),
         F.countDistinct("value").alias("nv"), F.countDistinct("__y").alias("ny"))
-    stats = stats.select("feature", (F.col("q") * F.col("n") - F.col("n")).alias("statistic"),
+    full = F.col("cells") == F.col("nv") * F.col("ny")
+    empty = F.when(full, 0.0).otherwise(F.greatest(F.col("n") - F.col("expected"), F.lit(0.0)))
+    stats = stats.select("feature", (F.col("seen") + empty).alias("statistic"),
                          ((F.col("nv") - 1) * (F.col("ny") - 1)).cast("int").alias("dof"))
     got = {r["feature"]: (r["statistic"], r["dof"]) for r in stats.collect()}
-    out = [(f, float(max(got[f][0], 0.0)), int(got[f][1]), float(chi_square_upper_tail(max(got[f][0], 0.0), got[f][1])))
-           for f in features if f in got]
-    return df.sparkSession.createDataFrame(out, "feature string, statistic double, dof int, p_value double")
+    out = []
+    for f in features:
+        statistic, dof = got.get(f, (0.0, 0))
+        out.append((f, float(statistic), dof, float(chi_square_upper_tail(statistic, dof)) if dof > 0 else 1.0))
+    return spark.createDataFrame(out, "feature string, statistic double, dof int, p_value double")
 
 
 # -------------------------------------------------------- frequent values

@@ -99,7 +99,7 @@ def film_top20_for_user(spark: SparkSession, data_dir: str, user_ids: list[int]
     settled or every film is fetched.
     """
     rm = rating_model(spark, data_dir)
-    wanted = spark.createDataFrame([(u,) for u in (user_ids or [1])], "user_id long")
+    wanted = spark.createDataFrame([(u,) for u in ([1] if user_ids is None else user_ids)], "user_id long")
     users = materialize(spark, wanted.join(rm.users, "user_id").select("user"), "chosen_users")
     n_items = rm.model.itemFactors.count()
     recs = R.settled_top(lambda n: R.recommend_for(rm.model, users, n, "user", "item"), k, n_items, "user", digits=2)
@@ -155,8 +155,8 @@ def film_catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_lookup(spark: SparkSession, data_dir: str, movie_ids: list[int] | None = None) -> DataFrame:
     """Whole catalogue rows for the given ids, read from the keyed table."""
-    table = film_catalogue_upsert(spark, data_dir)
-    return keyed.lookup_by_key(table, "movie_id", movie_ids or [1])
+    table = shared(spark, ("film_catalogue", data_dir), lambda: film_catalogue_upsert(spark, data_dir))
+    return keyed.lookup_by_key(table, "movie_id", [1] if movie_ids is None else movie_ids)
 
 
 def films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:

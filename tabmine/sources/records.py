@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 KINDS: dict[str, tuple[tuple[str, ...], str]] = {
     "integer": (("TINYINT", "SMALLINT", "INT", "BIGINT", "VOID"), "bigint"),
     "string": (("STRING", "VOID"), "string"),
-    "number": (("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT", "VOID"), "double"),
+    "number": (("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT", "VOID"), "double"),
     "boolean": (("BOOLEAN", "VOID"), "boolean"),
 }
 

@@ -168,10 +168,14 @@ def test_hand_checked_itemsets_rules_and_completion(spark):
     assert got == {1: ["b", "c"], 2: [], 3: [], 4: []}
 
 
-def test_rule_expansion_refuses_huge_itemsets(spark):
-    wide = spark.createDataFrame([(list("abcdefghijklmnopqrstuvwxyz"), 5)], "items array<string>, freq long")
-    with pytest.raises(ValueError):
-        B.multi_item_rules(wide, 10, 0.5, 1.0)
+def test_rules_of_a_set_with_25_items(spark):
+    items = [f"i{j:02}" for j in range(25)]
+    # Only the sets that matter: the whole, those with one item less, and single items.
+    rows = [(items, 5)] + [([x for x in items if x != y], 5) for y in items] + [([x], 10) for x in items]
+    sets = spark.createDataFrame(rows, "items array<string>, freq long")
+    got = B.multi_item_rules(sets, 20, 1.0, 1.0, min_size=25).collect()
+    assert sorted(r.consequent[0] for r in got) == items
+    assert all(len(r.antecedent) == 24 and r.lift == 2.0 for r in got)
 
 
 def test_repeated_lines_and_null_names_in_baskets(spark):
@@ -185,11 +189,9 @@ def test_repeated_lines_and_null_names_in_baskets(spark):
     assert lists == {1: (["b", "b", "a"], 3), 2: ([], 1)}
 
 
-def test_mining_refuses_support_that_keeps_every_subset(spark):
-    rows = [(1, [f"i{j}" for j in range(40)]), (2, ["a"])]
-    baskets = spark.createDataFrame(rows, "order_id long, items array<string>")
-    with pytest.raises(ValueError):
-        B.mine_itemsets(baskets, 0.1)
+def test_mining_keeps_every_subset_at_a_count_of_one(spark):
+    baskets = spark.createDataFrame([(1, list("abcd")), (2, ["a"])], "order_id long, items array<string>")
+    assert B.mine_itemsets(baskets, 0.1).count() == 15
 
 
 def test_empty_inputs_give_empty_results(spark):

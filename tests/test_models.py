@@ -264,3 +264,14 @@ def test_fitted_models_are_saved_for_later_sessions(spark, sf001):
     pm = houses.price_model(spark, sf001)
     loaded = PipelineModel.load(pm.saved_at)
     assert list(loaded.stages[-1].coefficients) == pytest.approx(list(pm.model.stages[-1].coefficients))
+
+
+def test_chi_square_of_counted_cells(spark):
+    half = 5 * 10**11
+    cells = [("big", "x", "p", half // 2 + 1750), ("big", "x", "q", half // 2 - 1750),
+             ("big", "y", "p", half // 2 - 1750), ("big", "y", "q", half // 2 + 1750),
+             ("one", "x", "p", 3), ("one", "x", "q", 4)]
+    observed = spark.createDataFrame(cells, "feature string, value string, __y string, o long")
+    got = {r.feature: r for r in C.independence(spark, observed, ["big", "one", "none"]).collect()}
+    assert got["big"].statistic == pytest.approx(4 * 1750**2 / (half / 2), rel=1e-9)
+    assert (got["one"].dof, got["one"].p_value) == (0, 1.0) and got["none"].p_value == 1.0
