@@ -142,13 +142,14 @@ def _calibrate(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit_texts(texts: list[str], toxic: list[bool], folds: int = 4, seed: int = 5) -> ToxicityModel:
-    """Fit on whole texts.  Near copies (same rarest words by hash) count once."""
+    """Fit on whole texts.  Near copies (same smallest hashes of word pairs) count once."""
     slices = [w for t in texts for w in hashed_words(pa.array([t]), LETTERS_AND_DIGITS)]
     sets = [(np.unique(w.hashes), np.unique(_group_codes(w.text))) for w in slices]
     seen: dict[bytes, int] = {}
-    for i, (h, _) in enumerate(sets):
+    for i, words in enumerate(slices):
+        h = words.hashes
         if len(h):
-            seen.setdefault(np.sort(mix(h))[:2].tobytes(), i)
+            seen.setdefault(np.unique(mix(h[1:] * np.uint64(3) + h[:-1]) if len(h) > 1 else h)[:2].tobytes(), i)
     kept = sorted(seen.values())
     slices, sets, y = [slices[i] for i in kept], [sets[i] for i in kept], np.array([toxic[i] for i in kept], bool)
     everything = gather_evidence(sets, y)
