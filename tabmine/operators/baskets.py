@@ -141,6 +141,28 @@ def multi_item_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float,
             .where(F.col("lift") >= F.lit(min_lift)))
 
 
+def pair_lift(baskets: DataFrame, min_support: float, basket: str = "order_id", items: str = "items") -> DataFrame:
+    """Every frequent pair of items with its lift: ``product_a, product_b, freq, support, lift``.
+
+    Only items that are frequent by themselves are paired, within their basket.
+    """
+    n = basket_count(baskets, items)
+    singles = (baskets.select(F.explode(items).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+               .where(F.col("freq") >= F.lit(min_support * n)))
+    singles = materialize(baskets.sparkSession, singles, "frequent-items")
+    kept = (baskets.select(basket, F.explode(items).alias("item"))
+            .join(singles, "item").groupBy(basket).agg(F.sort_array(F.collect_list("item")).alias("kept")))
+    pairs = (kept.select("kept", F.posexplode("kept").alias("at", "product_a"))
+             .select("product_a", F.explode(F.slice("kept", F.col("at") + 2, F.size("kept"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("freq"))
+             .where(F.col("freq") >= F.lit(min_support * n)))
+    sides = [singles.select(F.col("item").alias(f"product_{s}"), F.col("freq").alias(f"freq_{s}")) for s in "ab"]
+    support = F.col("freq") / F.lit(float(n))
+    lift = support / (F.col("freq_a") / F.lit(float(n)) * (F.col("freq_b") / F.lit(float(n))))
+    return (pairs.join(sides[0], "product_a").join(sides[1], "product_b")
+            .select("product_a", "product_b", "freq", support.alias("support"), lift.alias("lift")))
+
+
 def top_itemsets(itemsets: DataFrame, k: int, min_size: int = 1, freq_name: str = "freq") -> DataFrame:
     """The ``k`` most frequent itemsets with at least ``min_size`` items, ranked 1..k.
 

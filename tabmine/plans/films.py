@@ -159,6 +159,13 @@ def film_lookup(spark: SparkSession, data_dir: str, movie_ids: list[int] | None
     return keyed.lookup_by_key(table, "movie_id", [1] if movie_ids is None else movie_ids)
 
 
+def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows and mean rating per calendar month of ``rated_at``, a wall-clock time."""
+    ratings = load_table(spark, data_dir, "film_ratings")
+    month = F.trunc(F.col("rated_at").cast("date"), "month").alias("month")
+    return ratings.groupBy(month).agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+
+
 def films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct films per genre after splitting the pipe-separated genre lists."""
     films = load_table(spark, data_dir, "films")

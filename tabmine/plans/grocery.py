@@ -115,6 +115,11 @@ def train_basket_rules(spark: SparkSession, data_dir: str, min_support: float =
     return run.top_rules(k, ["antecedent", "consequent", "confidence"])
 
 
+def product_pair_lift(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Every product pair in at least 1% of all orders, with its lift."""
+    return B.pair_lift(order_baskets(spark, data_dir), min_support)
+
+
 def basket_completion(spark: SparkSession, data_dir: str, min_support: float = 0.01,
                       min_confidence: float = 0.125) -> DataFrame:
     """Suggestions for each recent order from the rules mined over all orders."""

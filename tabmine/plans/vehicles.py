@@ -33,6 +33,16 @@ def vehicle_mpg_pivot(spark: SparkSession, data_dir: str, years: list[int] = PIV
     return piv.select("class", *[F.col(str(y)) for y in years]).orderBy("class")
 
 
+def vehicle_mpg_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean combined mpg per fuel type and model year, and its change from the calendar year before."""
+    raw = load_table(spark, data_dir, "vehicles").select(
+        F.col("fuelType").alias("fuel_type"), parse_whole("year", "int").alias("year"), parse_double("comb08").alias("mpg"))
+    yearly = average_by(raw.where("year is not null"), ["fuel_type", "year"], "mpg", 2, "mpg")
+    before = yearly.select("fuel_type", (F.col("year") + 1).alias("year"), F.col("mpg").alias("earlier"))
+    change = F.round(F.col("mpg") - F.col("earlier"), 2)
+    return yearly.join(before, ["fuel_type", "year"], "left").select("fuel_type", "year", "mpg", change.alias("change"))
+
+
 def vehicle_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make and model joined by one space; null when either is null."""
     raw = load_table(spark, data_dir, "vehicles")

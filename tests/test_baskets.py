@@ -210,3 +210,10 @@ def test_analysis_report_counts(spark, odd_dir):
     want = dict(duck(odd_dir, G.BASKET_ANALYSIS_LINES_SQL))
     assert got["lines"] == want["lines"] and got["lines_without_product"] == want["lines_without_product"]
     assert got["baskets"] == G.order_baskets(spark, odd_dir).count()
+
+
+def test_pair_lift_hand_case(spark):
+    rows = [(1, ["a", "b"]), (2, ["a", "b", "c"]), (3, ["a"]), (4, [])]
+    got = B.pair_lift(spark.createDataFrame(rows, "order_id long, items array<string>"), 0.5).collect()
+    assert [(r.product_a, r.product_b, r.freq, r.support) for r in got] == [("a", "b", 2, 0.5)]
+    assert got[0].lift == pytest.approx(0.5 / (0.75 * 0.5))

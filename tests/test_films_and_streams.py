@@ -257,3 +257,12 @@ def test_backlog_split_into_batches_gives_same_sink(spark, odd_dir, scratch):
     assert sorted(tuple(r) for r in sink.select(*cols).collect()) == _batch_valid_messages(spark, src)
     commits = [f for f in os.listdir(f"{scratch}/work/checkpoint/valid/commits") if not f.startswith(".")]
     assert len(commits) > 1
+
+
+def test_ratings_by_month_counts_every_row(spark, sf0001):
+    from tests.oracle import duck
+
+    got = sorted((r.month, r.ratings, round(r.mean_rating, 9)) for r in films.ratings_by_month(spark, sf0001).collect())
+    want = duck(sf0001, "SELECT CAST(date_trunc('month', rated_at) AS DATE), count(*), round(avg(rating), 9) "
+                        "FROM film_ratings GROUP BY 1 ORDER BY 1")
+    assert got == [tuple(r) for r in want]
