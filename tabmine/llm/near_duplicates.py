@@ -2,7 +2,7 @@
 
 A document is the set of its distinct word shingles.  One hash per shingle fills a
 signature: its top bits choose a bin, each bin keeps its smallest hash, and an empty
-bin borrows from a bin that a fixed random sequence names (optimal densification).
+bin borrows from the first filled one in a fixed random order (optimal densification).
 Bands of bins are bucket keys.
 
 Equal sets are merged before anything is paired.  Within a bucket, documents are
@@ -31,15 +31,17 @@ from tabmine.sources.tables import load_table
 SHINGLE = 5
 #: Least similarity in percent: size of the intersection over that of the union.
 PERCENT = 80
-_BIN_BITS = 7
+_BIN_BITS = 9
 _BINS = 1 << _BIN_BITS
-#: Bins per band.  At a similarity of 0.8, all 32 bands miss a pair once in 10 million times.
-_BAND = 4
+#: Bins per band.  At a similarity of 0.8, all 64 bands miss a pair about once in 100,000 times; texts
+#: that share less than half of their shingles seldom meet.
+_BAND = 8
 #: Centres per bucket and round that are picked by hash.
 _PICKED = 3
 
 _ODD = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
-_BORROW = np.random.default_rng(12).integers(0, _BINS, (4096, _BINS))
+#: Column b: all bins in the order in which an empty bin b asks them, so that one filled bin is enough.
+_BORROW = np.random.default_rng(12).permuted(np.tile(np.arange(_BINS)[:, None], _BINS), axis=0)
 
 
 def shingle_sets(words: HashedWords, shingle: int) -> list[np.ndarray]:
@@ -70,7 +72,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     own, row, column = filled.copy(), *np.nonzero(~filled)
     attempt = 0
     while len(row):
-        donor = _BORROW[attempt % len(_BORROW)][column]
+        donor = _BORROW[attempt][column]
         found = own[row, donor]
         out[row[found], column[found]] = out[row[found], donor[found]]
         row, column, attempt = row[~found], column[~found], attempt + 1

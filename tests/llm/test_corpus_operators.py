@@ -63,6 +63,12 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_one_shingle_fills_every_bin():
+    hashes = np.random.default_rng(3).integers(0, 2**63, 300, dtype=np.uint64) * np.uint64(2)
+    signature = near_duplicates.signatures([hashes[i:i + 1] for i in range(300)])
+    assert (signature == hashes[:, None]).all()
+
+
 def test_decontamination_matches_all_windows(spark, docs, texts, none):
     items = [(1, " ".join(texts[3].split()[:20]).upper()), (2, texts[2]), (2, texts[2]), (3, None), (4, "!"), (5, texts[1])]
     items = spark.createDataFrame(items, "item_id long, text string")
