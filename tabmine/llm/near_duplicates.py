@@ -171,8 +171,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
             links = found if links is None else links.unionByName(found)
             labels = components(links)
             rows = rows.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-            several = rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-            rows = materialize(spark, rows.join(several.select("bucket"), "bucket", "left_semi"), "open-buckets")
+            if turn == 1:  # later rounds close few buckets, and closed ones give no pairs
+                several = rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+                rows = rows.join(several.select("bucket"), "bucket", "left_semi")
+            rows = materialize(spark, rows, "open-buckets")
     if labels is not None:
         firsts = firsts.join(labels, F.col("first") == F.col("id"), "left").select(
             "same", F.coalesce("component", "first").alias("first"))
