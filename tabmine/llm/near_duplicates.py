@@ -10,7 +10,9 @@ compared with a few centres only, so the number of pairs is proportional to the
 the bucket.  The first centre is the document that shares most buckets with others: the text
 that the rest was copied from.  Buckets that still hold several components
 get centres picked by hash, which are compared across components, until a round finds no
-further link.  Every pair is confirmed on the full sets.
+further link.  The documents of buckets that are open even then are joined exactly: two sets
+can only be similar if they share one of their rarest shingles.  Every pair is confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabmine.llm.components import components
@@ -130,18 +132,48 @@ def _star_pairs(rows: DataFrame, percent: int, turn: int) -> DataFrame:
             .select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct())
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, shingle: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough on their full sets."""
-    spark = docs.sparkSession
-    wanted = materialize(spark, pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "paired-ids")
+def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` of different components: all pairs of ``sets`` that can be similar enough, and few others.
+
+    ``sets`` are ``id, component, shingles``.  Shingles are ordered from rare to frequent, and ``rest``
+    counts those of a document from one shingle on.  The first one that two documents share has
+    their whole intersection behind it, so both rests must be as large as a sufficient
+    intersection.  For the smaller set of a pair that leaves only its very rarest shingles.
+    """
+    spread = sets.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    known = spread.groupBy("shingle").agg(F.count("*").alias("holders"))
+    order = Window.partitionBy("id").orderBy("holders", "shingle")
+    ranked = spread.join(known, "shingle").withColumn("rest", F.col("n") + 1 - F.row_number().over(order))
+    ranked = materialize(sets.sparkSession, ranked.where((F.col("holders") > 1) & (F.col("rest") * 100 >= F.col("n") * percent))
+                         .drop("holders"), "rare-shingles")
+    small = ranked.where(F.col("rest") * (100 + percent) >= F.col("n") * 2 * percent).alias("s")
+    pairs = small.join(ranked.alias("l"), (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.n") <= F.col("l.n"))
+                       & (F.col("s.component") != F.col("l.component"))
+                       & (F.least("s.rest", "l.rest") * (100 + percent) >= (F.col("s.n") + F.col("l.n")) * percent))
+    return pairs.select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b")).distinct()
+
+
+def _sets_of(ids: DataFrame, docs: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
+    """``id, shingles`` of the documents in ``ids``, stored."""
+    wanted = materialize(docs.sparkSession, ids.select(F.col("id").alias(key)).distinct(), "wanted-ids")
     sets = _shingled(docs.select(key, text).join(wanted, key, "left_semi"), key, text, shingle)
-    sets = materialize(spark, sets, "shingle-sets")
+    return materialize(docs.sparkSession, sets, "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are similar enough on their full sets."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b"))
     common = F.size(F.array_intersect("one", "other"))
     return both.where(common * 100 >= (F.size("one") + F.size("other") - common) * percent).select("a", "b")
 
 
+def _several(rows: DataFrame) -> DataFrame:
+    """The buckets that hold several components."""
+    ends = rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    return ends.where("x <> y").select("bucket")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` and ``kept``.
@@ -165,16 +197,23 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     links, labels, turn, more = None, None, 0, True
     while more or turn < 2:
         pairs = materialize(spark, _star_pairs(rows, percent, turn), "pairs")
-        found = materialize(spark, _confirmed(pairs, docs, key, text, shingle, percent), "confirmed-pairs")
+        sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, key, text, shingle)
+        found = materialize(spark, _confirmed(pairs, sets, percent), "confirmed-pairs")
         more, turn = found.limit(1).count() > 0, turn + 1
         if more:
             links = found if links is None else links.unionByName(found)
             labels = components(links)
             rows = rows.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
             if turn == 1:  # later rounds close few buckets, and closed ones give no pairs
-                several = rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-                rows = rows.join(several.select("bucket"), "bucket", "left_semi")
+                rows = rows.join(_several(rows), "bucket", "left_semi")
             rows = materialize(spark, rows, "open-buckets")
+    left = rows.join(_several(rows), "bucket", "left_semi").select("id", "component").distinct()
+    left = materialize(spark, left, "open-documents")
+    sets = _sets_of(left, docs, key, text, shingle).dropDuplicates(["id"])
+    pairs = materialize(spark, _rare_pairs(sets.join(left, "id"), percent), "pairs")
+    found = materialize(spark, _confirmed(pairs, sets, percent), "confirmed-pairs")
+    if found.limit(1).count():
+        labels = components(found if links is None else links.unionByName(found))
     if labels is not None:
         firsts = firsts.join(labels, F.col("first") == F.col("id"), "left").select(
             "same", F.coalesce("component", "first").alias("first"))

@@ -63,6 +63,17 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_inside_a_crowd_of_similar_texts(spark):
+    """Forms with one body are 84 % alike; pairs that also begin their own part alike are 85.5 % alike."""
+    body = " ".join(f"body{i}" for i in range(212))
+    tails = [[f"own{i}x{j}" for j in range(20)] for i in range(1000)]
+    for i in range(0, 120, 2):
+        tails[i + 1][:2] = tails[i][:2]
+    forms = spark.createDataFrame([(i, f"{body} {' '.join(t)}") for i, t in enumerate(tails)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(forms, shingle=3, percent=85).collect()}
+    assert got == {i: i - i % 2 if i < 120 else i for i in range(1000)}
+
+
 def test_one_shingle_fills_every_bin():
     hashes = np.random.default_rng(3).integers(0, 2**63, 300, dtype=np.uint64) * np.uint64(2)
     signature = near_duplicates.signatures([hashes[i:i + 1] for i in range(300)])
