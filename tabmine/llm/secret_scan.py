@@ -76,8 +76,11 @@ def randomness(value: str) -> float:
     return min(1.0, entropy / 3.5) * (1.0 if classes > 1 else 0.4)
 
 
-def assigned_literals(text: str) -> list[Secret]:
-    """String literals that reach a sensitive name, with their scores."""
+def assigned_literals(text: str, certain: frozenset[int] = frozenset()) -> list[Secret]:
+    """Literals that reach a sensitive name, with their scores.
+
+    Those that begin at a place in ``certain`` are credentials however they look, unless they hold blanks.
+    """
     literals: dict[str, list[tuple[int, int, str]]] = defaultdict(list)  # by the name that holds them
     sources: dict[str, set[str]] = defaultdict(set)
     for pair in _PAIR.finditer(text):
@@ -100,19 +103,22 @@ def assigned_literals(text: str) -> list[Secret]:
     found = []
     for name, values in literals.items():
         weight, target = reached[name]
-        found += [Secret("literal", a, b, a, target, round(weight * randomness(value), 3))
-                  for a, b, value in values if weight and weight * randomness(value) >= SCORE]
+        for a, b, value in values:
+            score = 1.0 if a in certain and " " not in value else weight * randomness(value)
+            if score >= SCORE:
+                found.append(Secret("literal", a, b, a, target, round(score, 3)))
     return found
 
 
 def find_secrets(text: str) -> list[Secret]:
-    """All finds by start, then in the order of ``KINDS``; literals inside other finds are left out."""
+    """All finds by start, then in the order of ``KINDS``; literals wholly inside assignments are left out."""
     found = []
     if _ASSIGN_HINT.search(text):
         found += [Secret("assign", m.start(), m.end(), m.start(2), m[1], 1.0)
                   for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
         known = list(found)
-        found += [s for s in assigned_literals(text) if not any(k.start < s.end and s.start < k.end for k in known)]
+        found += [s for s in assigned_literals(text, frozenset(k.value for k in known))
+                  if not any(k.start <= s.start and s.end <= k.end for k in known)]
     if "AKIA" in text:
         found += [Secret("access", m.start(), m.end(), m.start(), "", 1.0) for m in _ACCESS.finditer(text)
                   if len(m[0]) >= 20]

@@ -166,6 +166,13 @@ def test_secrets_follow_constants(docs, texts):
     assert {r.doc_id: r.redacted for r in rows} == dict(enumerate(texts)) and not any(r.secrets for r in rows)
 
 
+def test_quoted_secrets_are_masked_to_their_end():
+    # Made-up credentials.
+    for value in ("Abcd1234!Xy7#qq", "secret!", "a1b2c3@d4"):
+        text = f'password = "{value}"\nuser = "someone"'
+        assert secret_scan.redact(text, secret_scan.find_secrets(text)) == 'password = "[secret]"\nuser = "someone"'
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     key = b"test"
     assert sorted(surrogates.permuted(i, 1000, key) for i in range(1000)) == list(range(1000))
