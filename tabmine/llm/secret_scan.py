@@ -4,7 +4,8 @@ Known shapes (values behind a telling name, access key ids, long hexadecimal
 strings) are matched directly.  Beyond them the text is read as assignments:
 name-literal pairs of common languages and configuration formats.  Constants are
 propagated, so ``KEY = "..."`` is a password when ``password = KEY`` stands anywhere in
-the text, and strings joined with ``+`` count as one.  A literal scores by the most
+the text, and strings joined with ``+`` count as one.  A value without quotes is a literal
+too if it fills its line and is no name or expression.  A literal scores by the most
 sensitive name it reaches and by how random it looks.
 """
 
@@ -54,9 +55,18 @@ SCORE = 0.5
 
 _NAME = r"[A-Za-z_$][\w$]*+(?:[.-][A-Za-z_$][\w$]*+)*+"
 _TERM = rf"""(?:"[^"\n]*"|'[^'\n]*'|{_NAME})"""
-_PAIR = re.compile(rf"""(?<![\w$])({_NAME})["'\]]{{0,2}}[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)""",
+#: A declared type, as in ``name: str | None = "..."``.
+_TYPE = r"(?::[ \t]*[A-Za-z&*][\w.$&*<>\[\]|?, \t]{0,60}(?==))?"
+_PAIR = re.compile(rf"""(?<![\w$])(?<![A-Za-z_$][.-])({_NAME})["'\]]{{0,2}}[ \t]*{_TYPE}(?::=|=>|=(?!=)|:(?!:))[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)""",
                    re.ASCII)
 _TERMS = re.compile(_TERM, re.ASCII)
+#: A value without quotes up to the line's end, as in configuration files.
+_PLAIN = re.compile(rf"""(?<![\w$])(?<![A-Za-z_$][.-])({_NAME})[ \t]*(?:=(?![=>])|:(?=[ \t]))[ \t]*([^\s"'`=]\S{{7,}}?)[;,]?[ \t\r]*(?:[ \t]#.*)?$""",
+                    re.ASCII | re.MULTILINE)
+#: What such a value is in source code: names without digits, calls, items and types; also plain links.
+_EXPRESSION = re.compile(r"[&*!]*(?:[A-Za-z_$]+(?:(?:\.|->|::|\?\.)[A-Za-z_$]+)*|[\w$.:>?-]+[(\[{<].*[)\]}>({\[]|\w+://[^@]*)", re.ASCII)
+_DEFINED = re.compile(r"(?<![\w$])([A-Za-z_$][\w$]*+)[ \t]*[:=]", re.ASCII)
+_FIRST_NAME = re.compile(r"[A-Za-z_$][\w$]*", re.ASCII)
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -92,6 +102,12 @@ def assigned_literals(text: str, certain: frozenset[int] = frozenset()) -> list[
                 sources[name].add(term[0])
         value = "".join(text[a:b] for a, b in joined)
         literals[name] += [(a, b, value) for a, b in joined if b > a]
+    plain = list(_PLAIN.finditer(text))
+    defined = set(_DEFINED.findall(text)) if plain else ()
+    for m in plain:
+        first = _FIRST_NAME.match(m[2])
+        if not (first and first[0] in defined or _EXPRESSION.fullmatch(m[2])):
+            literals[m[1]].append((*m.span(2), m[2]))
     reached = {name: (name_sensitivity(name), name) for name in {*literals, *sources}}
     changed = True
     while changed:  # sensitivity flows from a name to the constants it is made of

@@ -173,6 +173,19 @@ def test_quoted_secrets_are_masked_to_their_end():
         assert secret_scan.redact(text, secret_scan.find_secrets(text)) == 'password = "[secret]"\nuser = "someone"'
 
 
+def test_secrets_in_configuration_and_typed_declarations():
+    # Made-up credentials.
+    hidden = {"AWS_SECRET_ACCESS_KEY=": "abC9/xyzQ7+kLm2Zr8vT1", "  db_pwd: ": "Tr0ub4dor9x", "export AUTH=": "q8!Zr#2mLx0p"}
+    for name, value in hidden.items():
+        text = f"# settings\n{name}{value}\nport: 8080"
+        assert secret_scan.redact(text, secret_scan.find_secrets(text)) == f"# settings\n{name}[secret]\nport: 8080"
+    for declared in ("db_pwd: str = ", "const dbPwd: string | null = ", "auth_key: Optional[str] = "):
+        text = f'{declared}"qX9fLm2Z8vT1rW"'
+        assert secret_scan.redact(text, secret_scan.find_secrets(text)) == f'{declared}"[secret]"'
+    code = "pwd = ask_user(name, 1)\npwd = readPwd(file1)\nauth: Optional[Login2]\ncredential = user.loginData\nauth_key = KEY_2024\nKEY_2024 = 5"
+    assert not secret_scan.find_secrets(code)
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     key = b"test"
     assert sorted(surrogates.permuted(i, 1000, key) for i in range(1000)) == list(range(1000))
