@@ -53,6 +53,7 @@ class FastTokenizer:
 
     That gives the ids of ``tokenizers`` several times faster.  Its looking ahead in
     runs of white space is slow, so texts without such runs are split without it.
+    Texts that hold an added token, such as an end-of-text mark, go through ``tokenizers`` itself.
     """
 
     def __init__(self, path: str):
@@ -61,6 +62,8 @@ class FastTokenizer:
 
         tokenizer = Tokenizer.from_file(path)
         special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+        self.tokenizer = tokenizer
+        self.holds_added = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
         self.size = tokenizer.get_vocab_size()
         self.vocabulary = {bytes(_BYTE_OF[c] for c in token): i
                            for token, i in tokenizer.get_vocab().items() if token not in special}
@@ -79,6 +82,8 @@ class FastTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
+        if self.holds_added(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         encode = self.encode_any if _WHITE_RUN.search(text) else self.encode_plain
         return array("I", encode(text)).tobytes()
 

@@ -102,9 +102,14 @@ def test_decontamination_matches_all_windows(spark, docs, texts, none):
     assert decontaminate.decontaminate(docs, items.where("false")).where("n_hit > 0").count() == 0
 
 
-def test_packing_round_trip(docs, texts, none):
+def test_packing_round_trip(spark, docs, texts, none):
     from tokenizers import Tokenizer
 
+    # A made-up text with the vocabulary's own mark in it.
+    marked = "One text.<|endoftext|>Another  one."
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(len(texts), marked)], "doc_id long, text string"))
+    texts = [*texts, marked]
+
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
     rows = packing.pack(docs, path, length=64).collect()
