@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmine.operators import features as E
 from tabmine.operators import models as M
+from tabmine.sources.tables import load_table
 
 COORDS = ["start_lat", "start_lng", "end_lat", "end_lng"]
 
@@ -22,3 +23,8 @@ def accident_location_clusters(accidents: DataFrame, coords: Sequence[str] = COO
     test = marked.where(~F.col("is_train")).drop("is_train")
     model = M.fit_kmeans(train, coords, k=k, seed=seed)
     return M.cluster_sizes(model, test).withColumnRenamed("points", "accidents")
+
+
+def accident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accidents of the table per cluster of start and end places."""
+    return accident_location_clusters(load_table(spark, data_dir, "accidents"))

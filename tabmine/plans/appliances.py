@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmine.operators import evaluation as V
 from tabmine.operators import features as E
 from tabmine.operators import models as M
+from tabmine.sources.tables import load_table
+
+FEATURES = [*[f"{m}{i}" for i in range(1, 10) for m in ("T", "RH_")],
+            "T_out", "Press_mm_hg", "RH_out", "Windspeed", "Visibility"]
 
 
 def appliance_energy_regression(readings: DataFrame, features: Sequence[str], label: str, key: str,
@@ -30,3 +34,9 @@ def appliance_energy_regression(readings: DataFrame, features: Sequence[str], la
     metrics["test_rmse"] = V.rmse(scored, label, "prediction")
     metrics["test_r2"] = V.r_squared(scored, label, "prediction")
     return scored, metrics
+
+
+def appliance_energy_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy use and its prediction for the held-out readings of the table."""
+    readings = load_table(spark, data_dir, "appliance_readings")
+    return appliance_energy_regression(readings, FEATURES, "Appliances", "reading_id")[0]

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmine.operators import models as M
+from tabmine.sources.tables import load_table
 
 FEATURES = ["age", "bmi", "children", "smoker"]
 LABEL = "charges"
 
 
+def insurance_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All holders, with ``smoker`` as a boolean whatever its case and blanks."""
+    smoker = F.lower(F.trim("smoker"))
+    return load_table(spark, data_dir, "insurance_holders").withColumn(
+        "smoker", F.when(smoker == "yes", True).when(smoker == "no", False))
+
+
 def fit_charges(holders: DataFrame) -> PipelineModel:
     """Fit charges on the four features over every holder with all of them present.
 

@@ -40,6 +40,13 @@ SCHEMAS: dict[str, str] = {
         "id BIGINT, year STRING, make STRING, model STRING, VClass STRING, comb08 STRING, "
         "city08 STRING, highway08 STRING, fuelType STRING"
     ),
+    "insurance_holders": "holder_id BIGINT, age INT, bmi DOUBLE, children INT, smoker STRING, charges DOUBLE",
+    "appliance_readings": (
+        "reading_id BIGINT, date TIMESTAMP_NTZ, Appliances DOUBLE, "
+        + "".join(f"T{i} DOUBLE, RH_{i} DOUBLE, " for i in range(1, 10))
+        + "T_out DOUBLE, Press_mm_hg DOUBLE, RH_out DOUBLE, Windspeed DOUBLE, Visibility DOUBLE"
+    ),
+    "accidents": "accident_id BIGINT, Start_Lat DOUBLE, Start_Lng DOUBLE, End_Lat DOUBLE, End_Lng DOUBLE",
 }
 
 

@@ -12,7 +12,8 @@ from tabmine.operators import evaluation as V
 from tabmine.operators import features as E
 from tabmine.operators import models as M
 from tabmine.operators import stats as C
-from tabmine.plans import houses, occupancy, pickups, placements
+from tabmine.plans import accidents, appliances, houses, insurance, occupancy, pickups, placements
+from tabmine.sources.tables import load_table
 
 
 def test_least_squares_hand_case(spark):
@@ -275,3 +276,16 @@ def test_chi_square_of_counted_cells(spark):
     got = {r.feature: r for r in C.independence(spark, observed, ["big", "one", "none"]).collect()}
     assert got["big"].statistic == pytest.approx(4 * 1750**2 / (half / 2), rel=1e-9)
     assert (got["one"].dof, got["one"].p_value) == (0, 1.0) and got["none"].p_value == 1.0
+
+
+def test_energy_accident_and_insurance_jobs_use_every_row(spark, sf001):
+    readings = load_table(spark, sf001, "appliance_readings").dropna()
+    held_out = appliances.appliance_energy_predictions(spark, sf001)
+    assert 0.2 < held_out.count() / readings.count() < 0.3
+    assert held_out.join(readings, ["reading_id", "Appliances"], "left_anti").count() == 0
+    trips = load_table(spark, sf001, "accidents").dropna().count()
+    assert 0.15 < sum(r.accidents for r in accidents.accident_clusters(spark, sf001).collect()) / trips < 0.25
+    holders = load_table(spark, sf001, "insurance_holders")
+    typed = insurance.insurance_holders(spark, sf001)
+    assert typed.where("smoker is null").count() == holders.where("smoker is null").count()
+    assert insurance.fit_charges(typed).stages[-1].summary.numInstances == holders.dropna().count()
