@@ -5,7 +5,10 @@ original's form: the same number of digits, the same pattern of vowels and
 consonants of a script in the same case, names of the same gender.  A permutation
 cannot map two values to one, so distinct people stay distinct, and equal values get equal
 surrogates in the whole corpus without any table of them.  :func:`collisions` checks
-that on the result.
+that on the result, by keyed digests of the originals.
+
+Names are found by titles, given names and what stands around them; every other mention of
+a part of a found name in the same text is replaced too.
 """
 
 from __future__ import annotations
@@ -26,9 +29,15 @@ from tabmine.sources.tables import load_table
 #: Given names by script and gender; a surrogate comes from the same list.
 GIVEN_NAMES = (
     ("Alice Anna Carmen Charlotte Claire Elena Emily Emma Eva Hannah Helen Isabel Jane Julia Laura Linda Lucia Maria "
-     "Marie Martha Nina Olivia Patricia Sarah Sofia Susan Sylvie Ursula").split(),
+     "Marie Martha Nina Olivia Patricia Sarah Sofia Susan Sylvie Ursula Aisha Ananya Andrea Angela Barbara Beatriz "
+     "Birgit Camila Catherine Chiara Christine Deborah Diana Elizabeth Fatima Gabriela Giulia Ingrid Jennifer Jessica "
+     "Karen Katherine Khadija Lakshmi Layla Leila Magdalena Margaret Mariam Mei Michelle Monika Nadia Natalia Nicole "
+     "Noor Priya Rachel Rebecca Sakura Samantha Sandra Shreya Sunita Teresa Valentina Yasmin Yuki Zainab").split(),
     ("Adam Alexander Carlos Charles Daniel David Edward Felix Francisco George Hans Henri James Jan John Jonas Juan "
-     "Karl Luis Martin Michael Oliver Otto Paul Peter Pierre Robert Thomas William").split(),
+     "Karl Luis Martin Michael Oliver Otto Paul Peter Pierre Robert Thomas William Abdul Ahmed Ali Amit Andrew Anthony "
+     "Antonio Arjun Benjamin Brian Christopher Diego Dmitri Emmanuel Eric Fernando Giovanni Hassan Hiroshi Hussein "
+     "Ibrahim Igor Jorge Joseph Joshua Kenji Kevin Khalid Kwame Lars Marco Matthew Miguel Mohamed Mohammed Muhammad "
+     "Nicholas Omar Pablo Pedro Rahul Rajesh Ravi Richard Samuel Sanjay Stefan Steven Sven Takashi Wei Yusuf").split(),
     "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей Юрий".split(),
 )
@@ -47,6 +56,10 @@ _CARD = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)")
 _PHONE = re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\w)\+\d{8,15}(?!\d)")
 _SOCIAL = re.compile(r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)")
 _NAME = re.compile(rf"(?=[A-ZА-Я])\b(?:{_TITLES} (?P<titled>{_CAPITALISED}(?: {_CAPITALISED})?)|(?P<full>(?:{_GIVEN}) {_CAPITALISED})|(?P<given>{_GIVEN})\b)")
+#: Two or three capitalised words that an introduction, a contact or a verb of speech marks as a name.
+_WHOLE = rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}"
+_CUED = re.compile(rf"(?:\b(?:[Mm]y name is|[Nn]ame:|I am|I'm|From:|Dear|[Rr]egards,|[Ss]incerely,)\s+(?P<after>{_WHOLE})"
+                   rf"|(?=[A-ZА-Я])\b(?P<before>{_WHOLE})(?=,? ?[<(]?(?:[\w.+-]+@\w|\+\d)| (?:said|says|wrote|writes|asked|replied|told)\b))")
 _HAS_DIGIT = re.compile(r"\d[^a-z]{5}")
 
 
@@ -98,6 +111,14 @@ def _name_cycle(key: bytes) -> dict[str, str]:
     return found
 
 
+def _other_name(part: str, key: bytes, given: dict[str, str]) -> str:
+    """A surrogate that is no listed given name, as those stand for each other."""
+    part = _same_form(part, key)
+    while part in given:
+        part = _same_form(part, key)
+    return part
+
+
 def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
@@ -107,7 +128,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     key = blake2b(kind.encode(), digest_size=32, key=key).digest()
     if kind == "name":
         names = _name_cycle(key)
-        return " ".join(names.get(part) or _same_form(part, key) for part in value.split(" "))
+        return " ".join(names.get(part) or _other_name(part, key, names) for part in value.split(" "))
     if kind == "email":
         local, domain = value.rsplit(".", 1)
         return f"{_same_form(local, key)}.{domain}"
@@ -133,9 +154,20 @@ def find_entities(text: str) -> list[Entity]:
         for kind, pattern in (("address", _ADDRESS), ("social", _SOCIAL), ("card", _CARD), ("phone", _PHONE)):
             found += [Entity(kind, *m.span()) for m in pattern.finditer(text)]
     found += [Entity("name", *m.span(m.lastgroup)) for m in _NAME.finditer(text)]
-    found.sort(key=lambda e: e.start)
+    found += [Entity("name", *m.span(m.lastgroup)) for m in _CUED.finditer(text)]
+    kept = _apart(found)
+    parts = {p for e in kept if e.kind == "name" for p in text[e.start:e.end].split(" ")}
+    if parts:
+        mentions = re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(parts)))})\b", text)
+        taken = {i for e in kept for i in range(e.start, e.end)}
+        kept = _apart(kept + [Entity("name", *m.span()) for m in mentions if taken.isdisjoint(range(*m.span()))])
+    return kept
+
+
+def _apart(found: list[Entity]) -> list[Entity]:
+    """The finds by start, without those that begin inside an earlier one."""
     kept: list[Entity] = []
-    for entity in found:
+    for entity in sorted(found, key=lambda e: e.start):
         if not kept or entity.start >= kept[-1].end:
             kept.append(entity)
     return kept
@@ -144,27 +176,30 @@ def find_entities(text: str) -> list[Entity]:
 def replace_entities(docs: DataFrame, key: bytes, text: str = "text", entities: str = "entities") -> DataFrame:
     """Replace personal data in a text column, in place, and list the surrogates.
 
-    ``entities`` (a new column) holds ``kind, start, surrogate`` for each, with ``start`` in the
-    new text.  All other columns stay.  Null texts stay null and have none.  ``key`` has 1 to
+    ``entities`` (a new column) holds ``kind, start, surrogate, original`` for each, with ``start`` in the
+    new text and ``original`` as a keyed digest.  All other columns stay.  Null texts stay null and have none.  ``key`` has 1 to
     64 bytes; whoever has it can tell which surrogate belongs to a known value.
     """
     at = docs.columns.index(text)
     item = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
-                         T.StructField("surrogate", T.StringType())])
+                         T.StructField("surrogate", T.StringType()), T.StructField("original", T.StringType())])
     schema = T.StructType([*docs.schema.fields, T.StructField(entities, T.ArrayType(item))])
 
     def changed(value: str | None) -> tuple[str | None, list[dict]]:
         out, listed, end, length = [], [], 0, 0
         for entity in find_entities(value) if value else ():
-            new = surrogate(entity.kind, value[entity.start:entity.end], key)
+            old = value[entity.start:entity.end]
+            new = surrogate(entity.kind, old, key)
             out += [value[end:entity.start], new]
             length += entity.start - end
-            listed.append({"kind": entity.kind, "start": length, "surrogate": new})
+            listed.append({"kind": entity.kind, "start": length, "surrogate": new,
+                           "original": blake2b(old.encode(), digest_size=16, key=key).hexdigest()})
             length, end = length + len(new), entity.end
         return ("".join([*out, value[end:]]) if listed else value), listed
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("surrogate", pa.string())]))
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("surrogate", pa.string()),
+                                   ("original", pa.string())]))
         for whole in batches:
             for start in range(0, whole.num_rows, 1024):
                 batch = whole.slice(start, 1024)
@@ -182,6 +217,12 @@ def collisions(pairs: DataFrame) -> DataFrame:
 
 
 def document_surrogates(spark: SparkSession, data_dir: str, key: bytes = b"documents") -> DataFrame:
-    """All documents with surrogates for personal data, and how many each has."""
+    """All documents with surrogates for personal data, and how many each has.
+
+    Raises ``ValueError`` if a surrogate stands for several originals.
+    """
     docs = replace_entities(load_table(spark, data_dir, "documents").select("doc_id", "text"), key)
-    return docs.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")
+    if collisions(docs.select(F.explode("entities").alias("e")).select("e.*")).limit(1).count():
+        raise ValueError("a surrogate stands for several originals")
+    entities = F.transform("entities", lambda e: e.dropFields("original")).alias("entities")
+    return docs.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), entities)

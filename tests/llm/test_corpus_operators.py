@@ -203,6 +203,19 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert (got[3].text, got[4].text) == (None, "")
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    # Made-up people.
+    text = "Anna Weber called. Weber, said Priya Nair, was late; Nair left. Tuva Okonkwo wrote to us. Ask Okonkwo."
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = surrogates.replace_entities(rows, b"test").first()
+    assert not re.search("Weber|Nair|Tuva|Okonkwo", row.text)
+    names = [e.surrogate for e in row.entities]
+    assert len(names) == 6 and all(names[i].endswith(f" {names[j]}") for i, j in ((0, 1), (2, 3), (4, 5)))
+    listed = spark.createDataFrame([("name", e.original, e.surrogate) for e in row.entities] + [("name", "other", names[0])],
+                                               "kind string, original string, surrogate string")
+    assert [r.surrogate for r in surrogates.collisions(listed).collect()] == [names[0]]
+
+
 def test_language_model_is_a_distribution(spark, docs, texts, none):
     model = language_model.fit_language_model(docs, part_bytes=20_000)
     scored = {r.doc_id: r for r in language_model.score_texts(docs, model).collect()}
