@@ -122,7 +122,9 @@ def robust_estimates(docs: DataFrame, steps: int = STEPS) -> DataFrame:
     documents, and the directions from the middle with every length made equal.
     """
     spark = docs.sparkSession
+    # Written first, as all estimates are, so that the planner knows their size and leaves the documents where they are.
     middle = docs.groupBy("group").agg(*[F.percentile_approx(a, 0.5).alias(f"middle:{a}") for a in _AXES])
+    middle = materialize(spark, middle, "group-middles")
     scaled = docs.join(middle, "group")
     length = F.sqrt(sum(((F.col(a) - F.col(f"middle:{a}")) ** 2 for a in _AXES), F.lit(1e-12)))
     turned = scaled.select("group", F.lit(1).alias("start"), *[
@@ -140,7 +142,8 @@ def robust_estimates(docs: DataFrame, steps: int = STEPS) -> DataFrame:
                 .where(F.col("before") < SHARE * F.col("all")))
         found = materialize(spark, _estimates(near, by), "robust-estimates")
     best = Window.partitionBy("group").orderBy("size", "start")
-    return found.withColumn("place", F.row_number().over(best)).where("place = 1").drop("place", "start", "size")
+    found = found.withColumn("place", F.row_number().over(best)).where("place = 1").drop("place", "start", "size")
+    return materialize(spark, found, "robust-estimates")
 
 
 def quality_outliers(docs: DataFrame, max_distance: float = MAX_DISTANCE, key: str = "doc_id", text: str = "text",
