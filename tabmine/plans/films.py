@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabmine.functions.scalar import split_literal
 from tabmine.operators import evaluation as V
 from tabmine.operators import features as E
 from tabmine.operators import recommend as R
-from tabmine.operators.relational import rows_for_keys
+from tabmine.operators.relational import attach_labels, rows_for_keys
 from tabmine.plans.store import materialize, save_model, shared
 from tabmine.session import work_path
 from tabmine.sources import keyed
@@ -89,22 +89,24 @@ def film_rating_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "rmse double, n_train long, n_scored long")
 
 
+def _factors(rm: RatingModel) -> tuple[DataFrame, DataFrame]:
+    """User and film factors under their source ids."""
+    users = rm.model.userFactors.withColumnRenamed("id", "user").join(rm.users, "user").select("user_id", "features")
+    films = rm.model.itemFactors.withColumnRenamed("id", "item").join(rm.films, "item").select("movie_id", "features")
+    return users, films
+
+
 def film_top20_for_user(spark: SparkSession, data_dir: str, user_ids: list[int] | None = None,
                         k: int = 20) -> DataFrame:
-    """The ``k`` best films for the chosen users by score rounded to cents, ties by lower movie id.
+    """The ``k`` films with the highest predicted rating for the chosen users, with titles from one join.
 
-    Titles come from one join.  Candidates are fetched by raw score; when the
-    last fetched film still shares the ``k``-th film's rounded score, a film
-    beyond the fetch could tie it, so the fetch doubles until the boundary is
-    settled or every film is fetched.
+    Scores are then rounded to cents and ranked, ties by lower movie id.
     """
-    rm = rating_model(spark, data_dir)
-    wanted = spark.createDataFrame([(u,) for u in ([1] if user_ids is None else user_ids)], "user_id long")
-    users = materialize(spark, wanted.join(rm.users, "user_id").select("user"), "chosen_users")
-    n_items = rm.model.itemFactors.count()
-    recs = R.settled_top(lambda n: R.recommend_for(rm.model, users, n, "user", "item"), k, n_items, "user", digits=2)
-    named = recs.join(rm.users, "user").join(rm.films, "item")
-    ranked = R.rerank(named, "user_id", "movie_id", k)
+    users, films = _factors(rating_model(spark, data_dir))
+    wanted = spark.createDataFrame([(u,) for u in ([1] if user_ids is None else user_ids)], "user_id long").distinct()
+    best = R.best_items(users.join(wanted, "user_id", "left_semi"), films, k, "user_id", "movie_id")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
+    ranked = best.withColumn("score", F.round("score", 2)).withColumn("rank", F.row_number().over(order))
     titled = R.enrich_ranked(ranked, load_table(spark, data_dir, "films"), "movie_id", ["title"])
     return titled.select("user_id", "rank", "movie_id", "title", "score")
 
@@ -115,22 +117,80 @@ def _default_model(spark: SparkSession, data_dir: str) -> RatingModel:
 
 def recommend_top10_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best-scored films for every training user, written as a table."""
-    rm = _default_model(spark, data_dir)
-    n_items = rm.model.itemFactors.count()
-    fetched = R.settled_top(lambda n: R.recommend_all(rm.model, n, "user", "item"), k, n_items, "user")
-    recs = fetched.join(rm.users, "user").join(rm.films, "item")
-    ranked = R.rerank(recs, "user_id", "movie_id", k).select("user_id", "rank", "movie_id", "score")
-    return materialize(spark, ranked, "recommendations")
+    users, films = _factors(_default_model(spark, data_dir))
+    return materialize(spark, R.best_items(users, films, k, "user_id", "movie_id"), "recommendations")
+
+
+def _films_by_user(ratings: DataFrame, name: str) -> DataFrame:
+    """Each user's distinct films as one array."""
+    return ratings.groupBy("user_id").agg(F.array_sort(F.collect_set("movie_id")).alias(name))
 
 
 def recommend_unseen_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best-scored films each training user has never rated (in any split)."""
+    users, films = _factors(_default_model(spark, data_dir))
+    known = _films_by_user(load_table(spark, data_dir, "film_ratings"), "known")
+    return R.best_items(users.join(known, "user_id", "left"), films, k, "user_id", "movie_id", "known")
+
+
+def recommendation_hits(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How many held-out films each user's ``k`` best recommendations recover.
+
+    Films that the user rated in training are not recommended.  One row per user with films on both sides:
+    ``held_out``, ``recommended`` (best first) and ``hits``, the films in both.
+    """
     rm = _default_model(spark, data_dir)
-    ratings = load_table(spark, data_dir, "film_ratings")
-    seen = ratings.select("user_id", "movie_id").join(rm.users, "user_id").join(rm.films, "movie_id")
-    cands = R.recommend_unseen(rm.model, seen.select("user", "item"), k, "user", "item")
-    named = cands.join(rm.users, "user").join(rm.films, "item")
-    return R.rerank(named, "user_id", "movie_id", k).select("user_id", "rank", "movie_id", "score")
+    users, films = _factors(rm)
+    both = _films_by_user(rm.test, "held_out").join(_films_by_user(rm.train, "known"), "user_id")
+    best = R.best_items(users.join(both, "user_id"), films, k, "user_id", "movie_id", "known")
+    listed = F.transform(F.array_sort(F.collect_list(F.struct("rank", "movie_id"))), lambda r: r["movie_id"])
+    lists = both.join(best.groupBy("user_id").agg(listed.alias("recommended")), "user_id", "left")
+    lists = lists.withColumn("recommended", F.coalesce("recommended", F.array().cast("array<long>")))
+    hits = F.size(F.array_intersect("held_out", "recommended")).alias("hits")
+    return materialize(spark, lists.select("user_id", "held_out", "recommended", hits), "recommendation_hits")
+
+
+def recommendation_hit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over all users: the share of recommendations that hit, and the share of held-out films recovered."""
+    hits = F.sum("hits")
+    return recommendation_hits(spark, data_dir).agg(
+        F.count("*").alias("users"), (hits / F.sum(F.size("recommended"))).alias("hit_share"),
+        (hits / F.sum(F.size("held_out"))).alias("recovered_share"))
+
+
+def _row_split_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows with a prediction, after a split by row and a fit with default settings."""
+    def build() -> DataFrame:
+        users, films = _id_tables(spark, data_dir)
+        rated = load_table(spark, data_dir, "film_ratings").where(F.col("rating").isNotNull())
+        marked = materialize(spark, E.split_rows(rated, TEST_SHARE, SPLIT_SEED, key=None, flag="is_test")
+                             .join(users, "user_id").join(films, "movie_id"), "ratings_by_row")
+        model = R.fit_als(marked.where(~F.col("is_test")), "user", "item", "rating")
+        scored = R.predict_ratings(model, marked.where("is_test"))
+        return materialize(spark, scored.select("user_id", "movie_id", "rating", F.col("prediction").cast("double")),
+                           "row_predictions")
+    return shared(spark, ("row_predictions", data_dir), build)
+
+
+def titled_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings with their prediction and the film's title; films outside the catalogue give no row."""
+    return attach_labels(_row_split_predictions(spark, data_dir), load_table(spark, data_dir, "films"),
+                         "movie_id", "movie_id", ["title"])
+
+
+def titled_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The root mean squared error over all scored held-out ratings, untitled films included."""
+    error = F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))
+    return _row_split_predictions(spark, data_dir).agg(F.count("*").alias("scored"), error.alias("rmse"))
+
+
+def similar_films(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` films that the same users rated most alike, for every film, by the latest rating of each pair."""
+    rated = latest_ratings(None, load_table(spark, data_dir, "film_ratings")).where(F.col("rating").isNotNull())
+    alike = R.similar_items(rated, k, "user_id", "movie_id", "rating")
+    titles = load_table(spark, data_dir, "films").select(F.col("movie_id").alias("similar_movie_id"), F.col("title").alias("similar_title"))
+    return R.enrich_ranked(alike, titles, "similar_movie_id", ["similar_title"]).select(
+        "movie_id", "rank", "similar_movie_id", "similar_title", "similarity")
 
 
 # ------------------------------------------------------------- catalogue
@@ -268,3 +328,21 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(rating) AS BIGINT)
        min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
 FROM film_ratings GROUP BY user_id
 """
+
+
+SIMILAR_FILMS_SQL = """
+WITH latest AS (
+  SELECT user_id, movie_id, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC NULLS LAST) AS rn
+    FROM film_ratings) WHERE rn = 1 AND rating IS NOT NULL),
+norms AS (SELECT movie_id, sum(rating * rating) AS n FROM latest GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_movie_id, sum(a.rating * b.rating) AS dot
+  FROM latest a JOIN latest b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING dot <> 0),
+scored AS (
+  SELECT p.movie_id, similar_movie_id, round(dot / sqrt(x.n * y.n), 6) AS similarity
+  FROM pairs p JOIN norms x ON p.movie_id = x.movie_id JOIN norms y ON similar_movie_id = y.movie_id)
+SELECT s.movie_id, CAST(row_number() OVER (PARTITION BY s.movie_id ORDER BY similarity DESC, similar_movie_id) AS INT) AS rank,
+       similar_movie_id, f.title AS similar_title, similarity
+FROM scored s LEFT JOIN films f ON f.movie_id = similar_movie_id QUALIFY rank <= 10
+"""
