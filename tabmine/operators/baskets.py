@@ -9,14 +9,21 @@ throughout: with ``N`` baskets (empty ones included, null ones not), an itemset
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabmine.plans.store import materialize
 
+#: Marks of one item in one basket that a task holds at a time.
+_CELLS = 1 << 24
+
 
 def build_baskets(lines: DataFrame, catalog: DataFrame, basket: str = "order_id",
                   key: str = "product_id", item: str = "product_name") -> DataFrame:
@@ -186,6 +193,72 @@ def top_rules(rules: DataFrame, k: int, columns: list[str] | None = None) -> Dat
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols)
 
 
+def count_itemsets(baskets: DataFrame, sets: DataFrame, items: str = "items", block_sets: int = 100_000) -> DataFrame:
+    """How many baskets hold each of the given itemsets whole: ``items, baskets``.
+
+    ``sets`` has distinct, sorted, non-empty arrays ``items``.  They are walked as a prefix tree: every node marks the baskets that
+    hold its path, and its children look only among these, so shared beginnings are matched once.  Each task sums its own
+    counts.  Beyond ``block_sets`` itemsets, the baskets are read once per block.
+    """
+    spark = baskets.sparkSession
+    blocks = max(1, -(-sets.count() // block_sets))
+    found = None
+    for block in range(blocks):
+        part = sets.where(F.pmod(F.xxhash64("items"), F.lit(blocks)) == block).select("items").toArrow()["items"].to_pylist()
+        part = sorted(part)
+        named = spark.createDataFrame(list(enumerate(part)), "place int, items array<string>")
+        counts = baskets.select(F.col(items).alias("items")).mapInArrow(_tree_counter(part), "place int, n long")
+        counted = named.join(counts.groupBy("place").agg(F.sum("n").alias("n")), "place", "left")
+        counted = counted.select("items", F.coalesce("n", F.lit(0)).alias("baskets"))
+        found = counted if found is None else found.unionByName(counted)
+    return found
+
+
+def _tree_counter(sets: list[list[str]]):
+    """A task's work in :func:`count_itemsets`; ``sets`` in order, so that each follows the path it shares with the last one."""
+    names = sorted({item for items in sets for item in items})
+    number = {name: i for i, name in enumerate(names)}
+    paths = [[number[item] for item in items] for items in sets]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(paths), np.int64)
+        step = max(1, _CELLS // max(1, len(names)))
+        known = pa.array(names, pa.string())
+        for batch in batches:
+            for part in (batch["items"].slice(low, step) for low in range(0, batch.num_rows, step)):
+                row = np.repeat(np.arange(len(part)), pc.fill_null(part.value_lengths(), 0).to_numpy(zero_copy_only=False))
+                item = pc.fill_null(pc.index_in(part.flatten(), known), -1).to_numpy(zero_copy_only=False)
+                holds = np.zeros((len(names), len(part)), bool)
+                holds[item[item >= 0], row[item >= 0]] = True
+                path: list[int] = []
+                marks = [np.ones(len(part), bool)]
+                for place, items in enumerate(paths):
+                    same = next((i for i, (a, b) in enumerate(zip(path, items)) if a != b), min(len(path), len(items)))
+                    del marks[same + 1:]
+                    for each in items[same:]:
+                        marks.append(marks[-1] & holds[each])
+                    path = items
+                    total[place] += np.count_nonzero(marks[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(paths)), pa.int32()), pa.array(total)], ["place", "n"])
+
+    return count
+
+
+def rule_confidence(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each rule with ``recent_baskets``, those of ``baskets`` that hold its antecedent, and the share of these that hold the consequent.
+
+    ``rules`` has ``antecedent`` (sorted), ``consequent`` and ``confidence``; all of them stay, and the share is null without baskets.
+    """
+    whole = F.array_sort(F.array_append("antecedent", F.col("consequent")))
+    rules = materialize(baskets.sparkSession, rules.select("antecedent", "consequent", "confidence", whole.alias("whole")), "checked-rules")
+    sets = rules.select(F.explode(F.array("antecedent", "whole")).alias("items")).distinct()
+    counts = materialize(baskets.sparkSession, count_itemsets(baskets, sets), "itemset-counts")
+    held, kept = (counts.select(F.col("items").alias(side), F.col("baskets").alias(f"{side}_n")) for side in ("antecedent", "whole"))
+    return rules.join(held, "antecedent").join(kept, "whole").select(
+        "antecedent", "consequent", "confidence", F.col("antecedent_n").alias("recent_baskets"),
+        F.when(F.col("antecedent_n") > 0, F.col("whole_n") / F.col("antecedent_n")).alias("recent_confidence"))
+
+
 def complete_baskets(rules: DataFrame, baskets: DataFrame, basket: str = "order_id",
                      items: str = "items",
                      item_freq: DataFrame | None = None) -> DataFrame:

@@ -101,9 +101,11 @@ def describe_model(model: PipelineModel) -> list[tuple[str, str]]:
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 8, seed: int = 1, max_iter: int = 20,
-               tol: float = 1e-4) -> PipelineModel:
-    """Euclidean k-means (k-means|| initialisation) on raw coordinates."""
+               tol: float = 1e-4, weight: str | None = None) -> PipelineModel:
+    """Euclidean k-means (k-means|| initialisation) on raw coordinates; ``weight`` names a column of row weights."""
     km = KMeans(featuresCol="features", k=k, seed=seed, maxIter=max_iter, tol=tol, distanceMeasure="euclidean")
+    if weight:
+        km = km.setWeightCol(weight)
     return Pipeline(stages=[assembler(features), km]).fit(df)
 
 

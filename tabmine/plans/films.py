@@ -15,6 +15,7 @@ from tabmine.operators.relational import attach_labels, rows_for_keys
 from tabmine.plans.store import materialize, save_model, shared
 from tabmine.session import work_path
 from tabmine.sources import keyed
+from tabmine.sources.files import read_delimited
 from tabmine.sources.tables import load_table
 from tabmine.streaming.topics import publish_json
 
@@ -158,6 +159,30 @@ def recommendation_hit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         (hits / F.sum(F.size("held_out"))).alias("recovered_share"))
 
 
+#: Columns of film and rating files, by position.
+FILM_FILE = "movie_id BIGINT, title STRING, genres STRING"
+RATING_FILE = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP_NTZ"
+
+
+def film_file_averages(spark: SparkSession, films_path: str, ratings_path: str, sep: str = "::") -> DataFrame:
+    """Every film of a delimited file with the number and mean of its non-null ratings in another one.
+
+    Both files have a header line.  Repeated and later ratings of a pair all count.
+    """
+    films = read_delimited(spark, films_path, sep, header=True, schema=FILM_FILE)
+    ratings = read_delimited(spark, ratings_path, sep, header=True, schema=RATING_FILE)
+    per_film = ratings.groupBy("movie_id").agg(F.count("rating").alias("ratings"), F.avg("rating").alias("mean_rating"))
+    return films.join(per_film, "movie_id", "left").select(
+        "movie_id", "title", F.coalesce("ratings", F.lit(0)).alias("ratings"), "mean_rating")
+
+
+def unlisted_film_ratings(spark: SparkSession, films_path: str, ratings_path: str, sep: str = "::") -> DataFrame:
+    """How many ratings of a delimited file there are, and how many of them are of films missing from the films file."""
+    films = read_delimited(spark, films_path, sep, header=True, schema=FILM_FILE).select("movie_id", F.lit(1).alias("listed")).distinct()
+    ratings = read_delimited(spark, ratings_path, sep, header=True, schema=RATING_FILE)
+    return ratings.join(films, "movie_id", "left").agg(F.count("*").alias("ratings"), F.count_if(F.col("listed").isNull()).alias("unlisted"))
+
+
 def _row_split_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows with a prediction, after a split by row and a fit with default settings."""
     def build() -> DataFrame:

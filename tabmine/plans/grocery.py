@@ -22,6 +22,7 @@ from tabmine.plans.store import materialize, shared
 from tabmine.sources.tables import load_table
 
 ALL_LINES = ("order_lines_prior", "order_lines_train")
+EARLIER_LINES = ("order_lines_prior",)
 RECENT_LINES = ("order_lines_train",)
 
 
@@ -130,6 +131,26 @@ def basket_completion(spark: SparkSession, data_dir: str, min_support: float = 0
     return B.complete_baskets(run.rules, recent, item_freq=singles)
 
 
+def given_basket_suggestions(spark: SparkSession, data_dir: str, baskets: DataFrame, min_support: float = 0.01,
+                             min_confidence: float = 0.125) -> DataFrame:
+    """Further products for the caller's baskets, from the rules mined over all orders.
+
+    ``baskets`` has ``basket_id`` and ``items``, any list of product names; null, repeated and unknown names change nothing.
+    """
+    run = shared_analysis(spark, data_dir, ALL_LINES, min_support, min_confidence)
+    singles = run.itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    given = materialize(spark, baskets.select("basket_id", "items"), "given_baskets")
+    return given.join(B.complete_baskets(run.rules, given, "basket_id", item_freq=singles), "basket_id")
+
+
+def basket_rule_stability(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                          min_confidence: float = 0.125) -> DataFrame:
+    """Every rule mined from earlier orders, with its confidence there and among the most recent orders."""
+    run = shared_analysis(spark, data_dir, EARLIER_LINES, min_support, min_confidence)
+    recent = B.build_baskets(load_lines(spark, data_dir, RECENT_LINES), load_table(spark, data_dir, "products"))
+    return B.rule_confidence(run.rules, recent)
+
+
 def apriori_lift_rules(spark: SparkSession, data_dir: str, min_support: float = 0.1,
                        min_confidence: float = 1.0, min_lift: float = 3.0, min_size: int = 2) -> DataFrame:
     """Multi-item rules over the recent baskets meeting support, confidence and lift."""
@@ -271,12 +292,12 @@ def text_basket_mining(spark: SparkSession, path: str, min_support: float = 0.2,
     return TextBasketMining(itemsets, rules, B.complete_baskets(rules, baskets, basket="line"))
 
 
-def wide_basket_file(lines: DataFrame, catalog: DataFrame, path: str) -> int:
+def wide_basket_file(lines: DataFrame, catalog: DataFrame, path: str) -> None:
     """Write one wide row per order: its id, then each joined line's product name in cart order."""
     named = lines.select("order_id", "product_id", "add_to_cart_order").join(
         catalog.select("product_id", "product_name", F.lit(True).alias("__found")), "product_id", "left")
     found = named.withColumn("__found", F.coalesce("__found", F.lit(False)))
-    return write_wide_baskets(found, path, "order_id", "product_name", "add_to_cart_order", present="__found")
+    write_wide_baskets(found, path, "order_id", "product_name", "add_to_cart_order", present="__found")
 
 
 # ------------------------------------------------------------ reports

@@ -171,6 +171,18 @@ def house_price_test_errors(spark: SparkSession, data_dir: str) -> DataFrame:
                          percent_error(F.col("price"), F.col("prediction")).alias("pct_error"))
 
 
+def house_price_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training sale with the penalised model's prediction and residual, in price units."""
+    pm = price_model(spark, data_dir)
+    return M.residuals(pm.model, pm.train, "price", ["id", "price", "prediction"])
+
+
+def house_price_objective(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fit's objective value at its start and after each iteration."""
+    history = M.regression_summary(price_model(spark, data_dir).model)["objective_history"]
+    return spark.createDataFrame(list(enumerate(history)), "iteration int, objective double")
+
+
 def score_price_scenarios(spark: SparkSession, data_dir: str, scenarios: DataFrame) -> DataFrame:
     """Predict prices of what-if houses given as raw text columns ``scenario_id`` and the features."""
     pm = price_model(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmine.operators.relational import filter_modulo
+from tabmine.operators.sequences import missing_ranges
 from tabmine.session import work_path
 from tabmine.streaming.topics import ingest_numbers, read_collection
 
@@ -40,6 +41,11 @@ def even_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("number").desc(), F.col("partition").asc(), F.col("offset").asc())
 
 
+def number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of numbers that no valid message carries, each as its first and last missing number."""
+    return missing_ranges(number_stream_ingest(spark, data_dir), "number")
+
+
 def number_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the topic dump rejected by the ingest, with the reason, each once."""
     work = work_path(spark, "number_quarantine")
@@ -56,3 +62,10 @@ FROM m WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.number') IN ('UBIGINT',
 EVEN_NUMBERS_SQL = f"""
 SELECT "partition", "offset", number FROM ({VALID_MESSAGES_SQL}) WHERE number IS NOT NULL AND number % 2 = 0
 """
+
+NUMBER_GAPS_SQL = f"""
+SELECT number + 1 AS first_missing, next - 1 AS last_missing
+FROM (SELECT number, lead(number) OVER (ORDER BY number) AS next
+      FROM (SELECT DISTINCT number FROM ({VALID_MESSAGES_SQL}) WHERE number IS NOT NULL))
+WHERE next > number + 1
+"""
