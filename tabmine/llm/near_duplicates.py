@@ -126,10 +126,11 @@ def _star_pairs(rows: DataFrame, percent: int, turn: int) -> DataFrame:
     ranks = ([F.xxhash64("id", "bucket", F.lit(turn * _PICKED + i)) for i in range(_PICKED)] if turn
              else [F.struct("shared", F.xxhash64("id"))])
     centres = rows.groupBy("bucket").agg(F.array_distinct(F.array(*[F.max_by(member, r) for r in ranks])).alias("centres"))
-    pairs = rows.join(centres, "bucket").select("id", "n", "component", F.explode("centres").alias("c"))
-    size = F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent
-    return (pairs.where((F.col("c.component") != F.col("component")) & size)
-            .select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct())
+    # Unfit centres go before they make rows: in a bucket of one component, that is all of them.
+    fit = F.filter("centres", lambda c: (c["component"] != F.col("component"))
+                   & (F.least("n", c["n"]) * 100 >= F.greatest("n", c["n"]) * percent))
+    pairs = rows.join(centres, "bucket").select("id", F.explode(fit).alias("c"))
+    return pairs.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
 
 
 def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
