@@ -2,13 +2,12 @@
 
 An item is cut into windows of consecutive words.  A document contains a window
 only if it holds all of its words, so it is enough to join on a prefix of one
-word: the window's rarest, by counts over all documents.  That join gives
-places; the position of the rarest word in the window then fixes where the
-window would begin, which must lie inside the document, and the words there are
-compared one by one.
+word: the window's rarest, by counts over all documents.  The position of that word
+in the window then fixes where the window would begin, which must lie inside the document.  The
+window's second-rarest word must stand at its distance, and then all words there are compared.
 
-Everything is a DataFrame expression.  The planner broadcasts the prefix words
-while they are small and shuffles both sides on the word beyond that.
+Everything is a DataFrame expression.  Windows are joined in blocks of bounded size, each within one scan of the
+documents, so no text is ever shuffled or written.
 """
 
 from __future__ import annotations
@@ -16,13 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabmine.llm.word_columns import small_letters, word_list
+from tabmine.llm.word_columns import small_letters, word_list, words_at
 from tabmine.plans.store import materialize
 from tabmine.sources.tables import load_table
 
 WINDOW = 13
 #: A document counts as contaminated when at least one word in so many is hit.
 HIT_ONE_IN = 20
+#: Windows that are sent to every task at a time: a few megabytes.
+BLOCK_WINDOWS = 20_000
 
 
 def item_windows(items: DataFrame, window: int = WINDOW, key: str = "item_id", text: str = "text") -> DataFrame:
@@ -39,7 +40,10 @@ def item_windows(items: DataFrame, window: int = WINDOW, key: str = "item_id", t
 
 
 def rarest_words(docs: DataFrame, windows: DataFrame, text: str = "text") -> DataFrame:
-    """The windows with their rarest word: ``item, words, rare, at`` (its first position, from 0)."""
+    """The windows with their two rarest words: ``item, words, rare, at, next, next_at`` (first positions, from 0).
+
+    A window of one word has it twice.
+    """
     spark = docs.sparkSession
     vocabulary = materialize(spark, windows.select(F.explode("words").alias("word"))
                              .select(F.lower("word").alias("word")).distinct().coalesce(1), "benchmark-words")
@@ -47,31 +51,32 @@ def rarest_words(docs: DataFrame, windows: DataFrame, text: str = "text") -> Dat
               .join(vocabulary, "word").groupBy("word").count())
     each = windows.select("item", "words", F.posexplode("words").alias("at", "rare"))
     each = each.join(counts, F.lower("rare") == F.col("word"), "left")
-    order = F.struct(F.coalesce("count", F.lit(0)), F.length("rare") * -1, F.col("at"))
-    return (each.groupBy("item", "words").agg(F.min_by(F.struct("rare", "at"), order).alias("first"))
-            .select("item", "words", "first.rare", "first.at"))
+    order = F.struct(F.coalesce("count", F.lit(0)).alias("n"), (-F.length("rare")).alias("short"), "at", "rare")
+    first, second = F.col("order")[0], F.coalesce(F.get("order", F.lit(1)), F.col("order")[0])
+    return (each.groupBy("item", "words").agg(F.array_sort(F.collect_list(order)).alias("order"))
+            .select("item", "words", first["rare"].alias("rare"), first["at"].alias("at"),
+                    second["rare"].alias("next"), second["at"].alias("next_at")))
 
 
-def find_windows(docs: DataFrame, prefixed: DataFrame, window: int = WINDOW, key: str = "doc_id",
-                 text: str = "text") -> DataFrame:
+def find_windows(docs: DataFrame, prefixed: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Places where a window stands word by word: ``key, start, end, item`` (words from 0, end exclusive)."""
     spark = docs.sparkSession
-    prefixed = materialize(spark, prefixed.withColumn("lower", F.lower("rare")), "benchmark-windows")
-    rare = materialize(spark, prefixed.select(F.col("lower").alias("word")).distinct().coalesce(1), "benchmark-prefixes")
-    places = (docs.select(key, F.posexplode(word_list(F.col(text))).alias("pos", "word"))
-              .select(key, "pos", F.lower("word").alias("word")).join(rare, "word")
-              .groupBy(key).agg(F.collect_set("pos").alias("places")))
-    places = materialize(spark, places, "benchmark-places")
-    around = F.transform("places", lambda p: F.struct(
-        p.alias("pos"), F.greatest(p - window + 1, F.lit(0)).alias("from"),
-        F.transform(F.slice("all", F.greatest(p - window + 2, F.lit(1)), 2 * window - 1), small_letters).alias("near")))
-    near = (docs.join(places, key).select(key, "places", word_list(F.col(text)).alias("all"))
-            .select(key, F.explode(around).alias("p")).select(key, "p.*")
-            .withColumn("lower", F.lower(F.get("near", F.col("pos") - F.col("from")))))
+    prefixed = materialize(spark, prefixed.select(
+        "item", F.lower("rare").alias("rare"), "at", F.lower("next").alias("next"), "next_at",
+        F.size("words").alias("length"), F.array_join("words", " ").alias("phrase")), "benchmark-windows")
+    blocks = max(1, -(-prefixed.count() // BLOCK_WINDOWS))
+    # The join is broadcast and all its conditions compile, so a document's words are passed on by reference.
+    words = docs.select(key, word_list(F.col(text)).alias("all")).select(key, "all", F.posexplode("all").alias("pos", "word"))
     start = F.col("pos") - F.col("at")
-    there = F.slice("near", F.greatest(start - F.col("from") + 1, F.lit(1)), F.size("words"))
-    return (near.join(prefixed, "lower").where((start >= 0) & (there == F.col("words")))
-            .select(key, start.alias("start"), (start + F.size("words")).alias("end"), "item"))
+    found = None
+    for block in range(blocks):
+        part = F.broadcast(prefixed.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block))
+        hits = words.join(part, (F.lower("word") == F.col("rare")) & (start >= 0)
+                          & (F.lower(F.get("all", start + F.col("next_at"))) == F.col("next"))
+                          & (words_at(F.col("all"), start, F.col("length")) == F.col("phrase")))
+        hits = hits.select(key, start.alias("start"), (start + F.col("length")).alias("end"), "item")
+        found = hits if found is None else found.unionByName(hits)
+    return found
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW, hit_one_in: int = HIT_ONE_IN,
@@ -86,7 +91,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW, hit_o
     listed.  Other columns are ignored.
     """
     docs = docs.select(key, text)
-    found = find_windows(docs, rarest_words(docs, item_windows(items, window, text=text), text), window, key, text)
+    found = find_windows(docs, rarest_words(docs, item_windows(items, window, text=text), text), key, text)
     found = materialize(docs.sparkSession, found, "benchmark-hits")
     spans = found.groupBy(key, "start").agg(F.max("end").alias("end"))
     before = Window.partitionBy(key).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
