@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabmine.operators.relational import filter_modulo
 from tabmine.operators.sequences import missing_ranges
 from tabmine.session import work_path
-from tabmine.streaming.topics import ingest_numbers, read_collection
+from tabmine.streaming.topics import MESSAGE_KEYS, ingest_numbers, read_collection, read_quarantine
 
 
 def ingest_topic_folder(spark: SparkSession, folder: str, work: str, glob: str | None = None,
@@ -22,9 +22,8 @@ def ingest_topic_folder(spark: SparkSession, folder: str, work: str, glob: str |
     options = {"pathGlobFilter": glob} if glob else {}
     if max_files_per_batch:
         options["maxFilesPerTrigger"] = str(max_files_per_batch)
-    ingest_numbers(spark, "parquet", options, f"{work}/sink", f"{work}/quarantine", f"{work}/checkpoint",
-                   path=folder)
-    return read_collection(spark, f"{work}/sink")
+    ingest_numbers(spark, "parquet", options, f"{work}/messages", f"{work}/checkpoint", path=folder)
+    return read_collection(spark, f"{work}/messages").select(*MESSAGE_KEYS, "number")
 
 
 def number_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def number_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the topic dump rejected by the ingest, with the reason, each once."""
     work = work_path(spark, "number_quarantine")
     ingest_topic_folder(spark, data_dir, work, glob="messages.parquet")
-    return read_collection(spark, f"{work}/quarantine")
+    return read_quarantine(spark, f"{work}/messages").select(*MESSAGE_KEYS, "value", "reject_reason")
 
 
 VALID_MESSAGES_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabmine.operators.text import mentions_in
 from tabmine.sources.records import decode_json
+from tabmine.streaming.topics import append_documents
 
 # The keys every post must carry and their JSON kinds.
 POST_FIELDS = {"id": "integer", "user": "string", "text": "string", "place": "string", "country": "string"}
@@ -31,24 +32,20 @@ def run_mention_counts(spark: SparkSession, folder: str, work: str, country: str
     reader = spark.readStream.schema("value STRING")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    lines = reader.text(folder)
-    decoded = decode_json(lines, "value", POST_FIELDS)
-    valid = decoded.where(F.col("reject_reason").isNull() & (F.col("country") == F.lit(country)))
+    decoded = decode_json(reader.text(folder), "value", POST_FIELDS)
+    append_documents(decoded, f"{work}/posts", f"{work}/checkpoint/posts")
+
+    # The counts follow the decoded posts, so the lines are read once.
+    posts = spark.readStream.schema("text STRING, country STRING, rejected BOOLEAN").parquet(f"{work}/posts")
+    valid = posts.where(~F.col("rejected") & (F.col("country") == F.lit(country)))
     counts = (valid.select(F.explode(mentions_in("text")).alias("mention"))
               .groupBy("mention").agg(F.count(F.lit(1)).alias("occurrences")))
-    log = f"{work}/changes"
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
-
-    counting = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint/counts")
-                .foreachBatch(append_changes).trigger(availableNow=True).start())
-    rejected = decoded.where(F.col("reject_reason").isNotNull()).select("raw_value", "reject_reason")
-    quarantine = (rejected.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{work}/checkpoint/rejected")
-                  .trigger(availableNow=True).start(f"{work}/quarantine"))
-    counting.awaitTermination()
-    quarantine.awaitTermination()
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{work}/changes")
+
+    (counts.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint/counts")
+     .foreachBatch(append_changes).trigger(availableNow=True).start().awaitTermination())
 
 
 def current_counts(spark: SparkSession, work: str) -> DataFrame:

@@ -9,8 +9,8 @@ Exactly-once delivery comes from Spark itself: the query's checkpoint
 records which input each micro-batch consumed, and the file sink's metadata
 log records which files each batch committed, so a batch that is replayed
 after a crash is never visible twice and a restart resumes after the last
-committed batch.  Valid and rejected messages go to two sinks, each written
-by its own query with its own checkpoint.
+committed batch.  One query reads and decodes every message once; valid and rejected
+ones go to separate folders of one collection.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tabmine.sources.records import decode_json
 
@@ -69,32 +68,33 @@ def decode_messages(stream: DataFrame, fields: Mapping[str, str] = NUMBER_FIELDS
     return decode_json(stream, "value", fields, keep=keys, binary=True)
 
 
-def append_documents(stream: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parquet",
-                     name: str | None = None) -> StreamingQuery:
-    """Append every row of ``stream`` to a file collection, processing all available input."""
-    writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    return writer.trigger(availableNow=True).start(sink_path)
+def append_documents(decoded: DataFrame, path: str, checkpoint: str) -> None:
+    """Append every row of a decoded stream to a file collection, processing all available input.
+
+    Rows with a ``reject_reason`` go to a folder of their own: the collection's quarantine.
+    """
+    (decoded.withColumn("rejected", F.col("reject_reason").isNotNull()).writeStream.format("parquet").outputMode("append")
+     .partitionBy("rejected").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path).awaitTermination())
+
+
+def read_collection(spark: SparkSession, path: str) -> DataFrame:
+    """The committed valid rows of a collection; the quarantine's files aren't read."""
+    return spark.read.parquet(path).where("rejected = 'false'").drop("rejected", "reject_reason")
 
 
-def ingest_numbers(spark: SparkSession, fmt: str, options: Mapping[str, str], sink: str, quarantine: str,
-                   checkpoint: str, path: str | None = None) -> None:
-    """Decode every message once: valid ones to ``sink``, rejected ones with a reason to ``quarantine``.
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The committed rejected rows of a collection, with their reason."""
+    return spark.read.parquet(path).where("rejected = 'true'").drop("rejected")
+
+
+def ingest_numbers(spark: SparkSession, fmt: str, options: Mapping[str, str], collection: str, checkpoint: str,
+                   path: str | None = None) -> None:
+    """Decode every message once into a collection, rejected ones with a reason into its quarantine.
 
     Run it again on the same checkpoint to resume after a stop; only input
     that arrived since the last committed batch is read.
     """
     decoded = decode_messages(subscribe(spark, fmt, options, path=path))
-    valid = decoded.where(F.col("reject_reason").isNull()).select(*MESSAGE_KEYS, "number")
-    rejected = decoded.where(F.col("reject_reason").isNotNull()).select(
-        *MESSAGE_KEYS, F.col("raw_value").alias("value"), "reject_reason")
-    queries = [append_documents(valid, sink, f"{checkpoint}/valid"),
-               append_documents(rejected, quarantine, f"{checkpoint}/rejected")]
-    for q in queries:
-        q.awaitTermination()
-
-
-def read_collection(spark: SparkSession, path: str) -> DataFrame:
-    """The committed rows of a file collection written by a streaming file sink."""
-    return spark.read.parquet(path)
+    # Valid messages are kept as numbers only.
+    value = F.when(F.col("reject_reason").isNotNull(), F.col("raw_value")).alias("value")
+    append_documents(decoded.select(*MESSAGE_KEYS, "number", value, "reject_reason"), collection, checkpoint)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabmine.plans import films, numbers, posts
 from tabmine.sources import keyed
 from tabmine.sources.records import RejectedRecords, decode_records
-from tabmine.streaming.topics import decode_messages
+from tabmine.streaming.topics import decode_messages, read_quarantine
 from tests.oracle import duck
 
 
@@ -181,7 +181,7 @@ def test_stream_restart_with_new_files(spark, odd_dir, scratch):
     sink = numbers.ingest_topic_folder(spark, src, work)
     got = sorted(tuple(r) for r in sink.select("topic", "partition", "offset", "timestamp", "number").collect())
     assert got == _batch_valid_messages(spark, src)
-    rejected = spark.read.parquet(f"{work}/quarantine")
+    rejected = read_quarantine(spark, f"{work}/messages")
     assert rejected.count() + len(got) == msgs.count()
 
 
@@ -243,7 +243,7 @@ def test_running_mention_counts_survive_restarts(spark, sf001, scratch):
     want = {r.mention: r.occurrences
             for r in mention_counts(valid, "text", F.col("country") == "Indonesia").collect()}
     assert got == want
-    quarantined = spark.read.parquet(f"{work}/quarantine").count()
+    quarantined = read_quarantine(spark, f"{work}/posts").count()
     assert quarantined == posts.decoded_posts(spark, sf001).rejected.count()
 
 
@@ -255,7 +255,7 @@ def test_backlog_split_into_batches_gives_same_sink(spark, odd_dir, scratch):
     sink = numbers.ingest_topic_folder(spark, src, f"{scratch}/work", max_files_per_batch=1)
     cols = ["topic", "partition", "offset", "timestamp", "number"]
     assert sorted(tuple(r) for r in sink.select(*cols).collect()) == _batch_valid_messages(spark, src)
-    commits = [f for f in os.listdir(f"{scratch}/work/checkpoint/valid/commits") if not f.startswith(".")]
+    commits = [f for f in os.listdir(f"{scratch}/work/checkpoint/commits") if not f.startswith(".")]
     assert len(commits) > 1
 
 
