@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabmine.operators import text as T
 from tabmine.plans.store import materialize, shared
 from tabmine.sources import keyed
-from tabmine.sources.records import decode_json, decode_records, split_valid
+from tabmine.sources.records import RejectedRecords, decode_json, decode_records, split_valid
 from tabmine.sources.tables import load_table, table_path
 from tabmine.session import work_path
 from tabmine.streaming.mentions import POST_FIELDS
@@ -34,17 +34,21 @@ def decoded_posts(spark: SparkSession, data_dir: str) -> DecodedPosts:
     """Decoded posts of the table, stored once per session together with the quarantine."""
     def build() -> DecodedPosts:
         # One parse pass: every line is stored once with its reject reason,
-        # and the valid rows and the quarantine are filters of that table.
+        # the valid rows are a filter of that table, and the quarantine is copied from it.
         stored = materialize(spark, decode_json(load_table(spark, data_dir, "posts"), "value", POST_FIELDS),
                              "posts_decoded")
         valid, rejected = split_valid(stored, POST_FIELDS)
-        return DecodedPosts(valid, rejected)
+        return DecodedPosts(valid, materialize(spark, rejected, "post_quarantine"))
     return shared(spark, ("posts", data_dir), build)
 
 
-def post_records_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed posts of every line that decodes; the rest go to the quarantine."""
-    return decoded_posts(spark, data_dir).valid
+def post_records_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Typed posts of every line that decodes; the rest go to the quarantine table, or fail the job if it is ``strict``."""
+    posts = decoded_posts(spark, data_dir)
+    first = posts.rejected.select("reject_reason").first() if strict else None
+    if first:
+        raise RejectedRecords(f"lines failed to decode, first reason: {first[0]}")
+    return posts.valid
 
 
 def _from_country(country: str):

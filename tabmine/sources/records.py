@@ -3,7 +3,8 @@
 Each line is parsed once into a VARIANT; key presence, JSON type and value
 are all read from that parsed form, so a key that is present with JSON null
 stays valid, a missing key or a value of the wrong JSON type is rejected, and
-keys that are not asked for are ignored whatever their order.
+keys that are not asked for are ignored whatever their order, even if they repeat.  The whole
+text must be one object.
 """
 
 from __future__ import annotations
@@ -42,9 +43,15 @@ def decode_json(df: DataFrame, col: str, fields: Mapping[str, str], keep: tuple[
     raw = F.col(col)
     text = F.expr(f"try_validate_utf8(cast(`{col}` as string))") if binary else raw
     parsed = F.expr("try_parse_json(__text)")
+    # A repeated key that isn't asked for must not reject its line; of one that is, the last value counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = df.select(*keep, raw.alias("__raw"), text.alias("__text")).withColumn("__v", parsed)
     v = F.col("__v")
-    kinds = {k: F.schema_of_variant(F.expr(f"variant_get(__v, \"{_path(k)}\", 'variant')")) for k in fields}
+    # The type without its parameters, such as DECIMAL(2,1).
+    kinds = {k: F.split(F.schema_of_variant(F.expr(f"variant_get(__v, \"{_path(k)}\", 'variant')")), r"\(")[0] for k in fields}
+    # The parser stops behind the first value; only a text that is a single value can stand alone in a list and behind a key.
+    single = ((F.json_array_length(F.concat(F.lit("["), "__text", F.lit("]"))) == 1)
+              & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), "__text", F.lit("}")))) == 1))
     checks: list[tuple[Column, Column]] = []
     if binary:
         checks.append((F.col("__raw").isNull(), F.lit("null value")))
@@ -53,6 +60,7 @@ def decode_json(df: DataFrame, col: str, fields: Mapping[str, str], keep: tuple[
         checks.append((F.col("__raw").isNull(), F.lit("null value")))
     checks.append((v.isNull(), F.lit("not JSON")))
     checks.append((~F.schema_of_variant(v).startswith("OBJECT<"), F.lit("not a JSON object")))
+    checks.append((~F.coalesce(single, F.lit(False)), F.lit("text after the JSON object")))
     for key, kind in fields.items():
         accepted, _ = KINDS[kind]
         checks.append((kinds[key].isNull(), F.lit(f"missing key {key}")))
