@@ -223,25 +223,27 @@ def similar_films(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 CATALOGUE_NAMES = ["movie_id", "title", "genres"]
 
 
-def load_catalogue(spark: SparkSession, source: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Rename the source columns and merge them into the keyed catalogue; incoming rows win whole."""
-    renamed = source.toDF(*CATALOGUE_NAMES)
-    return keyed.upsert(stored, renamed, ["movie_id"])
+def load_catalogue(path: str, source: DataFrame) -> None:
+    """Rename the source columns and merge them into the keyed catalogue at ``path``; incoming rows win whole."""
+    keyed.merge_into(path, source.toDF(*CATALOGUE_NAMES), ["movie_id"])
 
 
 def film_catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalogue into an empty keyed table, then load the same file again."""
-    base = work_path(spark, "film_catalogue")
-    films = load_table(spark, data_dir, "films")
-    keyed.write_keyed(load_catalogue(spark, films, None), f"{base}/v1")
-    keyed.write_keyed(load_catalogue(spark, films, keyed.load_keyed(spark, f"{base}/v1")), f"{base}/v2")
-    return keyed.load_keyed(spark, f"{base}/v2")
+    path = work_path(spark, "film_catalogue") + "/films"
+    for _ in range(2):
+        load_catalogue(path, load_table(spark, data_dir, "films"))
+    return keyed.read_table(spark, path)
 
 
 def film_lookup(spark: SparkSession, data_dir: str, movie_ids: list[int] | None = None) -> DataFrame:
     """Whole catalogue rows for the given ids, read from the keyed table."""
-    table = shared(spark, ("film_catalogue", data_dir), lambda: film_catalogue_upsert(spark, data_dir))
-    return keyed.lookup_by_key(table, "movie_id", [1] if movie_ids is None else movie_ids)
+    def build() -> str:
+        path = work_path(spark, "film_catalogue") + "/films"
+        load_catalogue(path, load_table(spark, data_dir, "films"))
+        return path
+    return keyed.lookup(spark, shared(spark, ("film_catalogue", data_dir), build), "movie_id",
+                        [1] if movie_ids is None else movie_ids)
 
 
 def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

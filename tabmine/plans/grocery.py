@@ -184,10 +184,14 @@ def train_line_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baskets_with_item(spark: SparkSession, data_dir: str, item: str = "Reusable Tote Bag") -> DataFrame:
-    """Baskets of both line tables that hold ``item``."""
-    lines = load_lines(spark, data_dir)
-    built = B.build_baskets(lines, load_table(spark, data_dir, "products"))
-    return B.baskets_containing(built, item)
+    """Baskets of both line tables that hold ``item``.
+
+    The orders with the item are found first, so only their lines are grouped.
+    """
+    lines, products = load_lines(spark, data_dir), load_table(spark, data_dir, "products")
+    wanted = products.where(F.col("product_name") == item).select("product_id")
+    orders = lines.join(wanted, "product_id", "left_semi").select("order_id")
+    return B.build_baskets(lines.join(orders, "order_id", "left_semi"), products)
 
 
 # ------------------------------------------------------------- oracles

@@ -31,7 +31,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/data")
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's view of a path, which may lie in any store that Spark reads."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
@@ -39,7 +39,7 @@ def _file_system(spark: SparkSession, path: str):
 
 def input_state(spark: SparkSession, data_dir: str) -> str:
     """Names, sizes and change times of what lies in a folder; tables of several files count with all of them."""
-    store, at = _file_system(spark, data_dir)
+    store, at = file_system(spark, data_dir)
     entries = []
     for entry in store.listStatus(at):
         size = store.getContentSummary(entry.getPath()) if entry.isDirectory() else None
@@ -73,7 +73,7 @@ def release_stored(spark: SparkSession) -> int:
     forget_shared()
     paths = _written.pop(spark.sparkContext.applicationId, [])
     for path in paths:
-        store, at = _file_system(spark, path)
+        store, at = file_system(spark, path)
         store.delete(at, True)
     return len(paths)
 
