@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -54,20 +55,25 @@ _PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|change.?me.*|your.*|example.*|none|nu
 SCORE = 0.5
 
 _NAME = r"[A-Za-z_$][\w$]*+(?:[.-][A-Za-z_$][\w$]*+)*+"
+#: Names are tried from their first character only, so a long chain of names is read once.
+_NAME_START = r"(?<![\w$])(?<![A-Za-z_$][.-])(?<![\w$.-]\d[.-])"
 _TERM = rf"""(?:"[^"\n]*"|'[^'\n]*'|{_NAME})"""
 #: A declared type, as in ``name: str | None = "..."``.
 _TYPE = r"(?::[ \t]*[A-Za-z&*][\w.$&*<>\[\]|?, \t]{0,60}(?==))?"
-_PAIR = re.compile(rf"""(?<![\w$])(?<![A-Za-z_$][.-])({_NAME})["'\]]{{0,2}}[ \t]*{_TYPE}(?::=|=>|=(?!=)|:(?!:))[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)""",
+_PAIR = re.compile(rf"""{_NAME_START}({_NAME})["'\]]{{0,2}}[ \t]*{_TYPE}(?::=|=>|=(?!=)|:(?!:))[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)""",
                    re.ASCII)
 _TERMS = re.compile(_TERM, re.ASCII)
-#: A value without quotes up to the line's end, as in configuration files.
-_PLAIN = re.compile(rf"""(?<![\w$])(?<![A-Za-z_$][.-])({_NAME})[ \t]*(?:=(?![=>])|:(?=[ \t]))[ \t]*([^\s"'`=]\S{{7,}}?)[;,]?[ \t\r]*(?:[ \t]#.*)?$""",
-                    re.ASCII | re.MULTILINE)
+#: What stands before a value without quotes, and what may follow it up to the line's end, as in configuration files.
+_SETTING = re.compile(rf"""{_NAME_START}({_NAME})[ \t]*(?:=(?![=>])|:(?=[ \t]))[ \t]*(?=[^\s"'`=])""", re.ASCII)
+_UNBROKEN = re.compile(r"\S+", re.ASCII)
+_LINE_REST = re.compile(r"[ \t\r]*(?:[ \t]#.*)?$", re.ASCII | re.MULTILINE)
 #: What such a value is in source code: names without digits, calls, items and types; also plain links.
 _EXPRESSION = re.compile(r"[&*!]*(?:[A-Za-z_$]+(?:(?:\.|->|::|\?\.)[A-Za-z_$]+)*|[\w$.:>?-]+[(\[{<].*[)\]}>({\[]|\w+://[^@]*)", re.ASCII)
 _DEFINED = re.compile(r"(?<![\w$])([A-Za-z_$][\w$]*+)[ \t]*[:=]", re.ASCII)
 _FIRST_NAME = re.compile(r"[A-Za-z_$][\w$]*", re.ASCII)
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+#: Names whose values may be phrases.
+_PHRASES = frozenset(("password", "passwd", "pwd", "passphrase", "pass"))
 
 
 def name_sensitivity(name: str) -> float:
@@ -86,10 +92,42 @@ def randomness(value: str) -> float:
     return min(1.0, entropy / 3.5) * (1.0 if classes > 1 else 0.4)
 
 
+def plain_settings(text: str) -> Iterator[tuple[str, int, int]]:
+    """Name, start and end of values without quotes that fill the rest of their line, one a line at most."""
+    at = end = 0
+    closes = False
+    for m in _SETTING.finditer(text):
+        start = m.end()
+        if start < at:
+            continue
+        if start >= end:
+            end = _UNBROKEN.match(text, start).end()
+            closes = _LINE_REST.match(text, end) is not None
+        if closes and end - start >= 8:
+            last = end - (text[end - 1] in ";," and end - start > 8)
+            yield m[1], start, last
+            at = end
+
+
+def reached_names(names: set[str], sources: dict[str, set[str]]) -> dict[str, tuple[float, str]]:
+    """Each name's highest sensitivity among itself and the names made of it, and which one that is."""
+    own = {name: name_sensitivity(name) for name in names}
+    reached: dict[str, tuple[float, str]] = {}
+    for target in sorted(own, key=lambda n: (-own[n], n)):
+        waiting = [target]
+        while waiting:
+            name = waiting.pop()
+            if name not in reached:
+                reached[name] = own[target], target
+                waiting += sources.get(name, set()) & own.keys()
+    return reached
+
+
 def assigned_literals(text: str, certain: frozenset[int] = frozenset()) -> list[Secret]:
     """Literals that reach a sensitive name, with their scores.
 
-    Those that begin at a place in ``certain`` are credentials however they look, unless they hold blanks.
+    Those that begin at a place in ``certain`` are credentials however they look; with blanks in them, only
+    behind names for passwords.
     """
     literals: dict[str, list[tuple[int, int, str]]] = defaultdict(list)  # by the name that holds them
     sources: dict[str, set[str]] = defaultdict(set)
@@ -102,25 +140,20 @@ def assigned_literals(text: str, certain: frozenset[int] = frozenset()) -> list[
                 sources[name].add(term[0])
         value = "".join(text[a:b] for a, b in joined)
         literals[name] += [(a, b, value) for a, b in joined if b > a]
-    plain = list(_PLAIN.finditer(text))
+    plain = list(plain_settings(text))
     defined = set(_DEFINED.findall(text)) if plain else ()
-    for m in plain:
-        first = _FIRST_NAME.match(m[2])
-        if not (first and first[0] in defined or _EXPRESSION.fullmatch(m[2])):
-            literals[m[1]].append((*m.span(2), m[2]))
-    reached = {name: (name_sensitivity(name), name) for name in {*literals, *sources}}
-    changed = True
-    while changed:  # sensitivity flows from a name to the constants it is made of
-        changed = False
-        for name, made_of in sources.items():
-            for constant in made_of & reached.keys():
-                if reached[constant][0] < reached[name][0]:
-                    reached[constant], changed = reached[name], True
+    for name, a, b in plain:
+        value = text[a:b]
+        first = _FIRST_NAME.match(value)
+        if not (first and first[0] in defined or _EXPRESSION.fullmatch(value)):
+            literals[name].append((a, b, value))
+    reached = reached_names({*literals, *sources}, sources)
     found = []
     for name, values in literals.items():
         weight, target = reached[name]
+        phrases = not _PHRASES.isdisjoint(w.lower() for w in _NAME_WORDS.findall(target))
         for a, b, value in values:
-            score = 1.0 if a in certain and " " not in value else weight * randomness(value)
+            score = 1.0 if a in certain and (phrases or " " not in value) else weight * randomness(value)
             if score >= SCORE:
                 found.append(Secret("literal", a, b, a, target, round(score, 3)))
     return found
@@ -132,9 +165,9 @@ def find_secrets(text: str) -> list[Secret]:
     if _ASSIGN_HINT.search(text):
         found += [Secret("assign", m.start(), m.end(), m.start(2), m[1], 1.0)
                   for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-        known = list(found)
-        found += [s for s in assigned_literals(text, frozenset(k.value for k in known))
-                  if not any(k.start <= s.start and s.end <= k.end for k in known)]
+        starts, ends = [k.start for k in found], [0, *(k.end for k in found)]
+        found += [s for s in assigned_literals(text, frozenset(k.value for k in found))
+                  if s.end > ends[bisect_right(starts, s.start)]]
     if "AKIA" in text:
         found += [Secret("access", m.start(), m.end(), m.start(), "", 1.0) for m in _ACCESS.finditer(text)
                   if len(m[0]) >= 20]
