@@ -8,12 +8,15 @@ surrogates in the whole corpus without any table of them.  :func:`collisions` ch
 that on the result, by keyed digests of the originals.
 
 Names are found by titles, given names and what stands around them; every other mention of
-a part of a found name in the same text is replaced too.
+a found surname in the same text is replaced too.  Words that also serve as plain words are no names
+on the strength of a cue alone.  Chinese, Japanese and Arabic names are found by their titles and introductions.
 """
 
 from __future__ import annotations
 
 import re
+import secrets
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -43,23 +46,44 @@ GIVEN_NAMES = (
 )
 _TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sra|Señor|Señora)\b\.?"
 _GIVEN = "|".join(n for names in GIVEN_NAMES for n in names)
-_CAPITALISED = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+"
+_CAPITALISED = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]++"
+#: Capitalised words that a cue can stand next to without naming a person.
+_PLAIN_WORDS = frozenset((
+    "A An The This That These Those It He She We You They I My Your His Her Our Their If In On At As And But Or So No Not "
+    "When While What Who Where Why How All Some Any Each Every Both One Two Three "
+    "January February March April May June July August September October November December Jan Feb Mar Apr Jun Jul Aug Sep "
+    "Sept Oct Nov Dec Monday Tuesday Wednesday Thursday Friday Saturday Sunday "
+    "President Minister Prime Chancellor Governor Mayor Senator Secretary Chairman Director Manager Officer Chief Judge "
+    "General Captain Colonel Sergeant Professor Doctor King Queen Prince Princess Pope Bishop Ambassador Coach Editor "
+    "Hiring Customer Customers Sir Madam Sirs Team Support Service Sales Office Department Company Committee Council Court "
+    "Police Government Ministry University School Bank Board Members Member Friends Friend Colleagues Colleague Reader "
+    "Readers Students Student Parents Everyone All Human Resources Contact Email Phone Call Best Kind Warm Dear").split())
 
 #: Letters that replace each other; everything else in a value stays.
 _ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèìòùäëïöüâêîôû",
-              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
-_ALPHABET_OF = {c: a for a in _ALPHABETS for c in a}
+              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "ÁÉÍÓÚÀÈÌÒÙÄËÏÖÜÂÊÎÔÛ", "çñßšžćčłńřý", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+              *("".join(map(chr, range(first, last + 1))) for first, last in (
+                  (0x3042, 0x3093), (0x30A2, 0x30F3), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))))  # kana, Han, Hangul
+#: Each letter's alphabet, by number, and its place there.
+_PLACE = {c: (i, at) for i, alphabet in enumerate(_ALPHABETS) for at, c in enumerate(alphabet)}
 
-_EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+_DOMAIN = re.compile(r"[\w-]++(?:\.[\w-]++)+")
 _ADDRESS = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)")
 _CARD = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)")
 _PHONE = re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\w)\+\d{8,15}(?!\d)")
 _SOCIAL = re.compile(r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)")
-_NAME = re.compile(rf"(?=[A-ZА-Я])\b(?:{_TITLES} (?P<titled>{_CAPITALISED}(?: {_CAPITALISED})?)|(?P<full>(?:{_GIVEN}) {_CAPITALISED})|(?P<given>{_GIVEN})\b)")
+_NAME = re.compile(rf"(?=[A-ZА-Я])\b(?:{_TITLES} (?P<titled>{_CAPITALISED}(?: {_CAPITALISED})?)|(?P<full>(?:{_GIVEN}) {_CAPITALISED})|(?<!\d )(?<!\d\. )(?P<given>{_GIVEN})\b(?! \d))")
 #: Two or three capitalised words that an introduction, a contact or a verb of speech marks as a name.
 _WHOLE = rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}"
 _CUED = re.compile(rf"(?:\b(?:[Mm]y name is|[Nn]ame:|I am|I'm|From:|Dear|[Rr]egards,|[Ss]incerely,)\s+(?P<after>{_WHOLE})"
                    rf"|(?=[A-ZА-Я])\b(?P<before>{_WHOLE})(?=,? ?[<(]?(?:[\w.+-]+@\w|\+\d)| (?:said|says|wrote|writes|asked|replied|told)\b))")
+_WORD = re.compile(rf"\b{_CAPITALISED}\b")
+#: Names in scripts without capital letters, by the titles and introductions around them.
+_UNCASED = re.compile(
+    r"(?:我叫|我是|姓名[:：]|私は|名前は)\s*(?P<introduced>[\u4e00-\u9fa5]{2,4}?)(?=[。，、,.\s]|です|と申|$)"
+    r"|(?P<titled>(?:(?<=^)|(?<=[\s。，、「：]))[\u4e00-\u9fa5]{1,4}?)(?=先生|女士|小姐|教授|医生|さん|様|氏)"
+    r"|(?:السيدة|السيد|الدكتورة|الدكتور|الأستاذ|اسمي) (?P<arabic>[\u0621-\u064a]{2,}+(?: [\u0621-\u064a]{2,}+)?)")
+_HAS_UNCASED = re.compile(r"[\u0621-\u064a\u4e00-\u9fa5]")
 _HAS_DIGIT = re.compile(r"\d[^a-z]{5}")
 
 
@@ -71,33 +95,42 @@ class Entity(NamedTuple):
     end: int
 
 
-def permuted(value: int, size: int, key: bytes) -> int:
-    """A keyed permutation of 0 to ``size - 1``: a balanced Feistel network, repeated while outside."""
+def permuted(value: int, size: int, key: bytes, back: bool = False) -> int:
+    """A keyed permutation of 0 to ``size - 1``, or its inverse: a balanced Feistel network, repeated while outside."""
     half = max(1, (size - 1).bit_length() + 1 >> 1)
     mask = (1 << half) - 1
     while True:
         left, right = value >> half, value & mask
-        for turn in range(6):
+        if back:
+            left, right = right, left
+        for turn in range(5, -1, -1) if back else range(6):
             digest = blake2b(b"%d:%d" % (turn, right), digest_size=16, key=key).digest()
             left, right = right, left ^ int.from_bytes(digest, "big") & mask
+        if back:
+            left, right = right, left
         value = left << half | right
         if value < size:
             return value
 
 
+def moved(value: int, size: int, key: bytes) -> int:
+    """The next number in a keyed circle of all of them, so never the same one if there are two."""
+    return permuted((permuted(value, size, key) + 1) % size, size, key, back=True)
+
+
 def _same_form(value: str, key: bytes, fixed: int = 0) -> str:
-    """Permute all letters and digits from position ``fixed`` on, each within its alphabet."""
-    places = [(i, _ALPHABET_OF[c]) for i, c in enumerate(value) if i >= fixed and c in _ALPHABET_OF]
+    """Replace all letters and digits from position ``fixed`` on, each within its alphabet; one at least changes."""
+    places = [(i, *_PLACE[c]) for i, c in enumerate(value) if i >= fixed and c in _PLACE]
     number, size = 0, 1
-    for i, alphabet in places:
-        number, size = number * len(alphabet) + alphabet.index(value[i]), size * len(alphabet)
+    for _, alphabet, at in places:
+        number, size = number * len(_ALPHABETS[alphabet]) + at, size * len(_ALPHABETS[alphabet])
     if size == 1:
         return value
-    form = "".join(str(_ALPHABETS.index(a)) for _, a in places).encode()
-    number, out = permuted(number, size, blake2b(form, digest_size=16, key=key).digest()), list(value)
-    for i, alphabet in reversed(places):
-        number, digit = divmod(number, len(alphabet))
-        out[i] = alphabet[digit]
+    form = "".join(str(alphabet) for _, alphabet, _ in places).encode()
+    number, out = moved(number, size, blake2b(form, digest_size=16, key=key).digest()), list(value)
+    for i, alphabet, _ in reversed(places):
+        number, at = divmod(number, len(_ALPHABETS[alphabet]))
+        out[i] = _ALPHABETS[alphabet][at]
     return "".join(out)
 
 
@@ -133,7 +166,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         local, domain = value.rsplit(".", 1)
         return f"{_same_form(local, key)}.{domain}"
     if kind == "address":
-        number = permuted(int.from_bytes(bytes(map(int, value.split("."))), "big"), 1 << 32, key)
+        number = moved(int.from_bytes(bytes(map(int, value.split("."))), "big"), 1 << 32, key)
         return ".".join(map(str, number.to_bytes(4, "big")))
     if kind == "card":
         right = _luhn(re.sub(r"\D", "", value)) == 0
@@ -145,22 +178,47 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return _same_form(value, key, country.end() if country else 0)
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Places of addresses, read outwards from each ``@``."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and (text[start - 1].isalnum() or text[start - 1] in "_.+-"):
+            start -= 1
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
+        end = domain.end() if domain else at + 1
+        if domain:
+            yield start, end
+        at = text.find("@", end)
+
+
+def _cued_names(text: str) -> Iterator[tuple[int, int]]:
+    """Capitalised words that stand where a name does, unless one of them is a plain word."""
+    for m in _CUED.finditer(text):
+        if _PLAIN_WORDS.isdisjoint(m[m.lastgroup].split(" ")):
+            yield m.span(m.lastgroup)
+
+
 def find_entities(text: str) -> list[Entity]:
     """Personal data in a text, without overlaps: the earliest find wins, then the order of kinds here."""
-    found = []
-    if "@" in text:
-        found += [Entity("email", *m.span()) for m in _EMAIL.finditer(text)]
+    found = [Entity("email", *span) for span in _emails(text)]
     if _HAS_DIGIT.search(text):
         for kind, pattern in (("address", _ADDRESS), ("social", _SOCIAL), ("card", _CARD), ("phone", _PHONE)):
             found += [Entity(kind, *m.span()) for m in pattern.finditer(text)]
     found += [Entity("name", *m.span(m.lastgroup)) for m in _NAME.finditer(text)]
-    found += [Entity("name", *m.span(m.lastgroup)) for m in _CUED.finditer(text)]
+    found += [Entity("name", *span) for span in _cued_names(text)]
+    if _HAS_UNCASED.search(text):
+        found += [Entity("name", *m.span(m.lastgroup)) for m in _UNCASED.finditer(text)]
     kept = _apart(found)
-    parts = {p for e in kept if e.kind == "name" for p in text[e.start:e.end].split(" ")}
-    if parts:
-        mentions = re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(parts)))})\b", text)
-        taken = {i for e in kept for i in range(e.start, e.end)}
-        kept = _apart(kept + [Entity("name", *m.span()) for m in mentions if taken.isdisjoint(range(*m.span()))])
+    surnames = {text[e.start:e.end].split(" ")[-1] for e in kept if e.kind == "name"} - _PLAIN_WORDS
+    if surnames:
+        starts = [e.start for e in kept]
+        for m in _WORD.finditer(text):
+            if m[0] in surnames:
+                i = bisect_left(starts, m.end())
+                if not i or kept[i - 1].end <= m.start():
+                    found.append(Entity("name", *m.span()))
+        kept = _apart(found)
     return kept
 
 
@@ -216,12 +274,14 @@ def collisions(pairs: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("originals")).where("originals > 1"))
 
 
-def document_surrogates(spark: SparkSession, data_dir: str, key: bytes = b"documents") -> DataFrame:
+def document_surrogates(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """All documents with surrogates for personal data, and how many each has.
 
-    Raises ``ValueError`` if a surrogate stands for several originals.
+    Without a key a random one is made and forgotten, so nobody can restore the originals; pass one
+    to get the same surrogates in another run.  Raises ``ValueError`` if a surrogate stands for several originals.
     """
-    docs = replace_entities(load_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    docs = replace_entities(load_table(spark, data_dir, "documents").select("doc_id", "text"),
+                            key or secrets.token_bytes(32))
     if collisions(docs.select(F.explode("entities").alias("e")).select("e.*")).limit(1).count():
         raise ValueError("a surrogate stands for several originals")
     entities = F.transform("entities", lambda e: e.dropFields("original")).alias("entities")

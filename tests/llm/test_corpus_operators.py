@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -173,7 +174,7 @@ def test_secrets_follow_constants(docs, texts):
 
 def test_quoted_secrets_are_masked_to_their_end():
     # Made-up credentials.
-    for value in ("Abcd1234!Xy7#qq", "secret!", "a1b2c3@d4"):
+    for value in ("Abcd1234!Xy7#qq", "secret!", "a1b2c3@d4", "correct horse battery staple"):
         text = f'password = "{value}"\nuser = "someone"'
         assert secret_scan.redact(text, secret_scan.find_secrets(text)) == 'password = "[secret]"\nuser = "someone"'
 
@@ -203,6 +204,31 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert (got[3].text, got[4].text) == (None, "")
 
 
+def test_surrogates_leave_plain_words_and_change_every_value():
+    for text in ("The President said no. The house is old.", "Dear Hiring Manager, ask the Manager.", "On 5 Jan we met."):
+        assert not surrogates.find_entities(text)
+    # Made-up people.
+    for text, names in (("Mr Xu left; Xu said so.", "Xu"), ("我叫王小明。", "王小明"), ("私は田中太郎です。", "田中太郎"),
+                        ("السيد محمد علي هنا", "محمد علي"), ("Ask Сергей Волков.", "Сергей Волков")):
+        assert {text[e.start:e.end] for e in surrogates.find_entities(text)} == {names}
+    for size in (2, 5, 441):
+        after = [surrogates.moved(i, size, b"test") for i in range(size)]
+        assert sorted(after) == list(range(size)) and all(i != a for i, a in enumerate(after))
+
+
+@pytest.mark.parametrize("scan", [surrogates.find_entities, secret_scan.find_secrets])
+def test_time_grows_with_the_length_of_a_text(scan):
+    """Ten times the text takes about ten times as long, not a hundred times."""
+    for text in ("a", "a@", "v1.", "a1=b2&", "Aa.", "a: ", "Aa Bb", "1.1", "token=abcdef12 "):
+        times = []
+        for n in (30_000, 300_000):
+            long = text * (n // len(text)) + "@ end"
+            start = time.process_time()
+            scan(long)
+            times.append(time.process_time() - start)
+        assert times[1] < 40 * times[0] + 0.2
+
+
 def test_names_are_replaced_wherever_they_stand(spark):
     # Made-up people.
     text = "Anna Weber called. Weber, said Priya Nair, was late; Nair left. Tuva Okonkwo wrote to us. Ask Okonkwo."
