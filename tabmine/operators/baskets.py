@@ -10,12 +10,13 @@ throughout: with ``N`` baskets (empty ones included, null ones not), an itemset
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -303,3 +304,40 @@ def complete_baskets(rules: DataFrame, baskets: DataFrame, basket: str = "order_
 def baskets_containing(baskets: DataFrame, item: str, items: str = "items") -> DataFrame:
     """Baskets whose item array holds ``item`` exactly; the arrays pass through."""
     return baskets.where(F.array_contains(items, F.lit(item)))
+
+
+def build_sequences(lines: DataFrame, catalog: DataFrame, basket: str = "order_id", key: str = "product_id",
+                    item: str = "product_name", position: str = "add_to_cart_order") -> DataFrame:
+    """Per basket, its item names by their first position: ``steps``, an array of the names that share a position each.
+
+    Baskets are those of :func:`build_baskets`, empty ones included.
+    """
+    named = lines.select(basket, key, position).join(catalog.select(key, item), key).repartition(basket)
+    places = named.groupBy(basket, item).agg(F.min(position).alias("__place"))
+    steps = places.groupBy(basket, "__place").agg(F.collect_list(item).alias("names"))
+    ordered = F.array_sort(F.collect_list(F.when(F.size("names") > 0, F.struct("__place", "names"))))
+    return steps.groupBy(basket).agg(F.transform(ordered, lambda s: s["names"]).alias("steps"))
+
+
+def frequent_sequences(sequences: DataFrame, min_support: float) -> DataFrame:
+    """All orders of two or more items that enough baskets follow: ``sequence, freq, support, order_share``.
+
+    A basket follows a sequence if it holds its items at rising positions, with others between them or not.
+    ``order_share`` is the share of these baskets among those that hold the items in any order.  Spark's PrefixSpan extends
+    frequent beginnings over all baskets and goes on within a task only where few baskets are left.
+    """
+    spark = sequences.sparkSession
+    filled = sequences.where(F.size("steps") > 0).select("steps")
+    n, n_filled = sequences.count(), filled.count()
+    least = max(1, -int(-Fraction(str(min_support)) * n // 1))
+    if least > n_filled:
+        return spark.createDataFrame([], "sequence array<string>, freq long, support double, order_share double")
+    # Half a basket below the least count, so that rounding can't move it.
+    miner = PrefixSpan(minSupport=(least - 0.5) / n_filled, maxPatternLength=1_000, sequenceCol="steps")
+    found = miner.findFrequentSequentialPatterns(filled).where(
+        (F.size("sequence") > 1) & F.forall("sequence", lambda step: F.size(step) == 1))
+    found = materialize(spark, found.select(F.flatten("sequence").alias("sequence"), F.col("freq").cast("long")), "sequences")
+    held = count_itemsets(filled.select(F.flatten("steps").alias("items")),
+                          found.select(F.sort_array("sequence").alias("items")).distinct())
+    return found.join(held, F.sort_array("sequence") == F.col("items")).select(
+        "sequence", "freq", (F.col("freq") / n).alias("support"), (F.col("freq") / F.col("baskets")).alias("order_share"))

@@ -1,4 +1,4 @@
-"""Gaps in whole-number sequences."""
+"""Gaps in whole-number sequences, and stretches of time in which a state holds."""
 
 from __future__ import annotations
 
@@ -24,3 +24,32 @@ def missing_ranges(numbers: DataFrame, number: str) -> DataFrame:
                     .where("last_missing >= first_missing"))
         spans = spans.groupBy("range").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return reduce(DataFrame.unionByName, gaps)
+
+
+def state_periods(moments: DataFrame, key: str, at: str, state: str, counted: str) -> DataFrame:
+    """Longest runs of consecutive moments in which a state holds: ``key, started_at, ended_at, counted``.
+
+    ``moments`` has one row per key and time, a boolean ``state`` and a whole number ``counted``, which is summed over each run.
+
+    Runs are found within days first.  Only the runs at a day's ends can go on in another day, so these alone are looked at
+    within months, and those at the ends of months within the whole key.  No task sorts all moments of a key.
+    """
+    runs = moments.select(key, F.col(at).alias("started_at"), F.col(at).alias("ended_at"), F.col(state).alias("__on"),
+                          F.col(counted).cast("long").alias(counted))
+    found = []
+    day = F.col("started_at").cast("date")
+    for span in (day, F.trunc(day, "month"), F.lit(0)):
+        runs = runs.withColumn("__span", span)
+        order = Window.partitionBy(key, "__span").orderBy("started_at")
+        before = F.lag("__on").over(order)
+        runs = runs.withColumn("__turn", F.coalesce((before != F.col("__on")).cast("int"), F.lit(0)))
+        runs = runs.withColumn("__run", F.sum("__turn").over(order)).groupBy(key, "__span", "__run").agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.first("__on").alias("__on"),
+            F.sum(counted).alias(counted))
+        last = F.max("__run").over(Window.partitionBy(key, "__span"))
+        # Up to two runs without the state stay as well: they keep the runs at both ends apart.
+        runs = runs.withColumn("__open", (F.col("__run") == 0) | (F.col("__run") == last)
+                               | (~F.col("__on") & (F.col("__run") == 1)))
+        found.append(runs.where("__on AND NOT __open").select(key, "started_at", "ended_at", counted))
+        runs = runs.where("__open").select(key, "started_at", "ended_at", "__on", counted)
+    return reduce(DataFrame.unionByName, [*found, runs.where("__on").drop("__on")])

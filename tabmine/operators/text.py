@@ -7,11 +7,12 @@ every text costs one row per task, not one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabmine.functions.scalar import lower_tokens, split_literal
 from tabmine.operators.relational import top_k
+from tabmine.plans.store import materialize
 
 
 def word_counts(df: DataFrame, col: str, min_count: int = 2, sep: str = " ") -> DataFrame:
@@ -60,3 +61,27 @@ def top_mentions(df: DataFrame, col: str, k: int = 10, where: Column | None = No
 def posts_per_author(df: DataFrame, author: str = "user") -> DataFrame:
     """Rows per author value; null is a group of its own."""
     return df.groupBy(author).agg(F.count(F.lit(1)).alias("posts"))
+
+
+def group_keywords(df: DataFrame, col: str, group: str, k: int = 10) -> DataFrame:
+    """The ``k`` lower-cased words that set each group's texts apart from all others: ``group, rank, word, occurrences, keyness``.
+
+    A word counts for a group in which its share of all words is higher than elsewhere.  ``keyness`` is the log-likelihood
+    ratio of its occurrences inside and outside, rounded to 6 decimals; ties rank by word.  Rows with a null group or text
+    are left out.  Words are counted per group before anything is joined, so a frequent word is one row per group.
+    """
+    words = df.where(F.col(group).isNotNull()).select(group, F.explode(lower_tokens(col)).alias("word"))
+    counts = materialize(df.sparkSession, words.groupBy(group, "word").agg(F.count(F.lit(1)).alias("occurrences")), "group_words")
+    totals = counts.groupBy("word").agg(F.sum("occurrences").alias("__everywhere"))
+    sizes = counts.groupBy(group).agg(F.sum("occurrences").alias("__c"))
+    whole = counts.agg(F.sum("occurrences")).first()[0] or 0
+    a, b, c, d = (F.col(x) for x in ("occurrences", "__b", "__c", "__d"))
+    rows = (counts.join(totals, "word").join(sizes, group)
+            .withColumn("__b", F.col("__everywhere") - a).withColumn("__d", whole - c)
+            .where((d > 0) & (a * d > b * c)))
+    inside = a * F.log(a / (c * (a + b) / (c + d)))
+    outside = F.when(b > 0, b * F.log(b / (d * (a + b) / (c + d)))).otherwise(0.0)
+    rows = rows.withColumn("keyness", F.round(2 * (inside + outside), 6))
+    best = Window.partitionBy(group).orderBy(F.col("keyness").desc(), "word")
+    return rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        group, "rank", "word", "occurrences", "keyness")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +75,49 @@ def rating_model(spark: SparkSession, data_dir: str, rank: int = 10, max_iter: i
     return shared(spark, ("rating_model", data_dir, rank, max_iter, reg, seed), build)
 
 
+#: Ranks and regularisations to choose from.
+MODEL_SETTINGS = tuple((rank, reg) for rank in (5, 10, 20) for reg in (0.01, 0.1))
+MODEL_COMPARISON = "rank int, regularisation double, fold_rmse array<double>, rmse double, chosen boolean"
+
+
+@dataclass
+class ModelSelection:
+    comparison: DataFrame
+    model: ALSModel | None
+    saved_at: str
+
+
+def select_rating_model(spark: SparkSession, data_dir: str, settings: tuple[tuple[int, float], ...] = MODEL_SETTINGS,
+                        folds: int = 3, seed: int = SPLIT_SEED) -> ModelSelection:
+    """Compare model settings by cross-validation and fit the best one on all ratings; the model is saved for scoring.
+
+    All rows of a user and film are in one fold.  Of equal errors, the lower rank wins, then the stronger regularisation.
+    Without any error to compare (too few ratings), nothing is chosen.
+    """
+    def build() -> ModelSelection:
+        users, films = _id_tables(spark, data_dir)
+        rated = load_table(spark, data_dir, "film_ratings").where(F.col("rating").isNotNull())
+        fold = F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id"), F.lit(folds)).cast("int").alias("fold")
+        dealt = materialize(spark, rated.join(users, "user_id").join(films, "movie_id").select("user", "item", "rating", fold),
+                            "rating_folds")
+        if dealt.select("fold").distinct().count() < folds:
+            return ModelSelection(spark.createDataFrame([(*s, [], None, False) for s in settings], MODEL_COMPARISON), None, "")
+        errors = R.compare_factor_models(dealt, "user", "item", "rating", "fold", folds, settings)
+        means = [None if None in e else sum(e) / folds for e in errors]
+        known = [(m, rank, -reg) for m, (rank, reg) in zip(means, settings) if m is not None]
+        best = (min(known)[1], -min(known)[2]) if known else None
+        rows = [(*s, e, m, s == best) for s, e, m in zip(settings, errors, means)]
+        model = R.fit_als(dealt, "user", "item", "rating", rank=best[0], reg=best[1]) if best else None
+        return ModelSelection(spark.createDataFrame(rows, MODEL_COMPARISON), model,
+                              save_model(spark, model, "selected_rating_model") if model else "")
+    return shared(spark, ("model_selection", data_dir, settings, folds, seed), build)
+
+
+def rating_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of each model setting, and which one was chosen."""
+    return select_rating_model(spark, data_dir).comparison
+
+
 def film_held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ratings whose user and film were seen in training, with the model's estimate."""
     rm = rating_model(spark, data_dir)

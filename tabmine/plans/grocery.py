@@ -88,6 +88,12 @@ def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, B.build_baskets(lines, products), "order_baskets")
 
 
+def cart_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Product sequences in which at least ``min_support`` of all carts are filled, and how firm their order is."""
+    carts = B.build_sequences(load_lines(spark, data_dir), load_table(spark, data_dir, "products"))
+    return B.frequent_sequences(materialize(spark, carts, "cart_steps"), min_support)
+
+
 def grocery_basket_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01,
                          min_confidence: float = 0.125, k: int = 10) -> DataFrame:
     """The ``k`` most confident one-consequent rules over all grocery orders."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabmine.operators.relational import filter_modulo
 from tabmine.operators.sequences import missing_ranges
 from tabmine.session import work_path
+from tabmine.streaming import traffic
 from tabmine.streaming.topics import MESSAGE_KEYS, ingest_numbers, read_collection, read_quarantine
 
 
@@ -45,6 +46,13 @@ def number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_ranges(number_stream_ingest(spark, data_dir), "number")
 
 
+def topic_traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and rejected messages of the topic dump per partition and clock hour, late ones included."""
+    work = work_path(spark, "topic_traffic")
+    traffic.count_traffic(spark, "parquet", {"pathGlobFilter": "messages.parquet"}, work, path=data_dir)
+    return traffic.current_traffic(spark, work)
+
+
 def number_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the topic dump rejected by the ingest, with the reason, each once."""
     work = work_path(spark, "number_quarantine")

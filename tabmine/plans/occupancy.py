@@ -12,6 +12,7 @@ from tabmine.operators import evaluation as V
 from tabmine.operators import features as E
 from tabmine.operators import models as M
 from tabmine.operators import stats as C
+from tabmine.operators.sequences import state_periods
 from tabmine.plans.store import materialize, shared
 from tabmine.sources.tables import load_table
 
@@ -54,6 +55,31 @@ def sensor_rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFr
     return C.spearman_matrix(rows.select(*SENSORS), SENSORS)
 
 
+def periods_in_use(readings: DataFrame) -> DataFrame:
+    """From when to when each room was occupied, with the number of its readings in that time.
+
+    Copies of a reading count once.  A date counts as occupied when one of the room's readings at that date says so.
+    """
+    dates = readings.dropDuplicates(["reading_id"]).groupBy("room", "date").agg(
+        F.coalesce(F.max(F.col(LABEL) == 1), F.lit(False)).alias("occupied"), F.count(F.lit(1)).alias("readings"))
+    return state_periods(dates, "room", "date", "occupied", "readings")
+
+
+def occupied_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of use of every room in the readings table."""
+    return periods_in_use(load_table(spark, data_dir, "room_readings"))
+
+
+OCCUPIED_PERIODS_SQL = """
+WITH readings AS (SELECT DISTINCT ON (reading_id) reading_id, room, date, Occupancy FROM room_readings),
+dates AS (SELECT room, date, coalesce(max(Occupancy) = 1, false) AS occupied, count(*) AS n FROM readings GROUP BY room, date),
+runs AS (SELECT *, row_number() OVER (PARTITION BY room ORDER BY date)
+                 - row_number() OVER (PARTITION BY room, occupied ORDER BY date) AS run FROM dates)
+SELECT room, min(date) AS started_at, max(date) AS ended_at, sum(n)::BIGINT AS readings
+FROM runs WHERE occupied GROUP BY room, run
+"""
+
+
 @dataclass
 class OccupancyModels:
     train: DataFrame

@@ -80,6 +80,11 @@ def post_word_counts_folded(spark: SparkSession, data_dir: str, min_count: int =
     return T.folded_word_counts(post_records_decode(spark, data_dir), "text", min_count)
 
 
+def country_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each country's posts apart from those of all other countries."""
+    return T.group_keywords(post_records_decode(spark, data_dir), "text", "country", k)
+
+
 def posts_containing(spark: SparkSession, posts: DataFrame, text: str) -> DataFrame:
     """Posts whose text holds ``text`` exactly, with the number of such posts on every row.
 
