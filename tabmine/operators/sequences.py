@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabmine.plans.store import materialize
+
 
 def missing_ranges(numbers: DataFrame, number: str) -> DataFrame:
     """Every longest stretch of missing whole numbers between the smallest and the largest: ``first_missing, last_missing``.
@@ -50,6 +52,7 @@ def state_periods(moments: DataFrame, key: str, at: str, state: str, counted: st
         # Up to two runs without the state stay as well: they keep the runs at both ends apart.
         runs = runs.withColumn("__open", (F.col("__run") == 0) | (F.col("__run") == last)
                                | (~F.col("__on") & (F.col("__run") == 1)))
+        runs = materialize(moments.sparkSession, runs.select(key, "started_at", "ended_at", "__on", "__open", counted), "state_runs")
         found.append(runs.where("__on AND NOT __open").select(key, "started_at", "ended_at", counted))
-        runs = runs.where("__open").select(key, "started_at", "ended_at", "__on", counted)
+        runs = runs.where("__open").drop("__open")
     return reduce(DataFrame.unionByName, [*found, runs.where("__on").drop("__on")])
