@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tabmine.operators.relational import filter_modulo
 from tabmine.operators.sequences import missing_ranges
+from tabmine.plans.store import file_system
 from tabmine.session import work_path
+from tabmine.sources.tables import table_path
 from tabmine.streaming import traffic
 from tabmine.streaming.topics import MESSAGE_KEYS, ingest_numbers, read_collection, read_quarantine
 
@@ -27,10 +29,17 @@ def ingest_topic_folder(spark: SparkSession, folder: str, work: str, glob: str |
     return read_collection(spark, f"{work}/messages").select(*MESSAGE_KEYS, "number")
 
 
+def topic_dump(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """Folder and file pattern that a stream reads the topic dump by: a table may be one file or a folder of files."""
+    path = table_path(data_dir, "messages")
+    store, at = file_system(spark, path)
+    return (path, None) if store.getFileStatus(at).isDirectory() else (data_dir, at.getName())
+
+
 def number_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic dump from its start, appending each valid decoded message once."""
-    work = work_path(spark, "number_ingest")
-    return ingest_topic_folder(spark, data_dir, work, glob="messages.parquet")
+    folder, glob = topic_dump(spark, data_dir)
+    return ingest_topic_folder(spark, folder, work_path(spark, "number_ingest"), glob)
 
 
 def even_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +58,8 @@ def number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and rejected messages of the topic dump per partition and clock hour, late ones included."""
     work = work_path(spark, "topic_traffic")
-    traffic.count_traffic(spark, "parquet", {"pathGlobFilter": "messages.parquet"}, work, path=data_dir)
+    folder, glob = topic_dump(spark, data_dir)
+    traffic.count_traffic(spark, "parquet", {"pathGlobFilter": glob} if glob else {}, work, path=folder)
     return traffic.current_traffic(spark, work)
 
 
