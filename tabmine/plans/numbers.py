@@ -66,7 +66,8 @@ def topic_traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the topic dump rejected by the ingest, with the reason, each once."""
     work = work_path(spark, "number_quarantine")
-    ingest_topic_folder(spark, data_dir, work, glob="messages.parquet")
+    folder, glob = topic_dump(spark, data_dir)
+    ingest_topic_folder(spark, folder, work, glob)
     return read_quarantine(spark, f"{work}/messages").select(*MESSAGE_KEYS, "value", "reject_reason")
 
 

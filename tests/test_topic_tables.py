@@ -27,3 +27,8 @@ def test_ingest_reads_all_files_of_the_table(spark, topic_dir):
 def test_traffic_counts_all_files_of_the_table(spark, topic_dir):
     got = numbers.topic_traffic_by_hour(spark, topic_dir).select("hour", "messages", "rejected").collect()
     assert sorted(map(tuple, got)) == [(datetime(2021, 9, 1, i), 1, int(i == 3)) for i in range(4)]
+
+
+def test_quarantine_holds_rejected_messages_of_all_files(spark, topic_dir):
+    got = numbers.number_quarantine(spark, topic_dir).select("offset", "value", "reject_reason").collect()
+    assert [tuple(r) for r in got] == [(3, b'{"num": 3}', "missing key number")]
