@@ -32,3 +32,7 @@ def test_traffic_counts_all_files_of_the_table(spark, topic_dir):
 def test_quarantine_holds_rejected_messages_of_all_files(spark, topic_dir):
     got = numbers.number_quarantine(spark, topic_dir).select("offset", "value", "reject_reason").collect()
     assert [tuple(r) for r in got] == [(3, b'{"num": 3}', "missing key number")]
+
+
+def test_gaps_over_all_files_of_the_table(spark, topic_dir):
+    assert [tuple(r) for r in numbers.number_gaps(spark, topic_dir).collect()] == [(3, 5)]
