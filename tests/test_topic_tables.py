@@ -36,3 +36,7 @@ def test_quarantine_holds_rejected_messages_of_all_files(spark, topic_dir):
 
 def test_gaps_over_all_files_of_the_table(spark, topic_dir):
     assert [tuple(r) for r in numbers.number_gaps(spark, topic_dir).collect()] == [(3, 5)]
+
+
+def test_even_numbers_of_all_files_of_the_table(spark, topic_dir):
+    assert [r.number for r in numbers.even_numbers(spark, topic_dir).collect()] == [6, 2]
