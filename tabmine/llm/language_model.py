@@ -62,8 +62,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _write(path: str, array: np.ndarray) -> None:
     own = f"{path}.{uuid.uuid4().hex}"
-    with open(own, "wb") as file:
-        np.save(file, array)
+    array.tofile(own)
     os.replace(own, path)
 
 
@@ -147,7 +146,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", part_bytes: int = PA
         os.makedirs(folder, exist_ok=True)
         for name, array in (("pairs", keys), ("pair-counts", n.astype(np.uint32)), ("words", words),
                             ("follow", np.stack(follow, 1).astype(np.int64))):
-            _write(f"{folder}/{name}-{part}.npy", array)
+            _write(f"{folder}/{name}-{part}", array)
         targets, before = np.unique(second, return_counts=True)
         rows = [(p, None, w, c, None) for p, w, c in deal(_part(targets, bits), targets, before.astype(np.uint32))]
         rows.append((part, None, None, None, [*_by_count(n).tolist(), len(n), int(n.sum()), len(words)]))
@@ -156,7 +155,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", part_bytes: int = PA
     def merge_words(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         words, _, before = _summed(column(table, "second", np.uint64), column(table, "counts", np.uint32).astype(np.int64))
-        _write(f"{folder}/before-{part}.npy", before.astype(np.int64))  # in the order of words-<part>
+        _write(f"{folder}/before-{part}", before.astype(np.int64))  # in the order of words-<part>
         stats = np.array([x.as_py() for x in table.column("stats") if x.is_valid] or [[0] * 7]).sum(0)
         more = [np.minimum(before, 3) == k for k in (1, 2, 3)]
         return pa.table({"stats": pa.array([[*stats.tolist(), *_by_count(before).tolist(), *(int(m.sum()) for m in more)]],
@@ -171,25 +170,45 @@ def fit_language_model(docs: DataFrame, text: str = "text", part_bytes: int = PA
                          float(discounts[1:] @ total[11:14]))
 
 
-@lru_cache(maxsize=4096)
-def _mapped(path: str) -> np.ndarray | None:
-    """One array of the model; a part without words has none."""
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+#: Types of the arrays in the model's files.
+_KINDS = {"pairs": np.uint64, "pair-counts": np.uint32, "words": np.uint64, "follow": np.int64, "before": np.int64}
+
+
+@lru_cache(maxsize=8)
+def _part_files(folder: str) -> dict[tuple[str, int], np.ndarray | None]:
+    """The arrays of a model that this process has mapped so far."""
+    return {}
+
+
+def _mapped(model: LanguageModel, name: str, part: int) -> np.ndarray | None:
+    """One array of the model; a part without words has none.
+
+    Every slice of text asks for nearly all parts, so each file is opened once and stays mapped, without an open file behind it.
+    """
+    known = _part_files(model.folder)
+    if (name, part) not in known:
+        path = f"{model.folder}/{name}-{part}"
+        array = None
+        if os.path.exists(path):
+            with pa.memory_map(path) as file:
+                array = np.frombuffer(file.read_buffer(), _KINDS[name])
+        known[name, part] = array.reshape(-1, 4) if array is not None and name == "follow" else array
+    return known[name, part]
 
 
 def _look_up(model: LanguageModel, keys: np.ndarray, index: str, values: tuple[str, ...]) -> list[np.ndarray]:
     """Values of sorted keys from the arrays of their parts; 0 for unknown keys."""
     edges = np.searchsorted(_part(keys, model.bits), np.arange((1 << model.bits) + 1, dtype=np.uint64))
     out: list[np.ndarray | None] = [None] * len(values)
-    for p in np.flatnonzero(np.diff(edges)):
-        known = _mapped(f"{model.folder}/{index}-{p}.npy")
+    for p in np.flatnonzero(np.diff(edges)).tolist():
+        known = _mapped(model, index, p)
         if known is None:
             continue
         asked = keys[edges[p]:edges[p + 1]]
         at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
         there = known[at] == asked
         for i, name in enumerate(values):
-            found = _mapped(f"{model.folder}/{name}-{p}.npy")[at[there]]
+            found = _mapped(model, name, p)[at[there]]
             if out[i] is None:
                 out[i] = np.zeros((len(keys), *found.shape[1:]))
             out[i][edges[p]:edges[p + 1]][there] = found
